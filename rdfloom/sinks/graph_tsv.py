@@ -24,7 +24,8 @@ def format_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def header_frame(spark: SparkSession, header: str, column: str = "value") -> DataFrame:
-    return spark.createDataFrame([(header,)], f"{column} string")
+    """A one-row frame in exactly one partition, so it is partition 0 of a union it leads."""
+    return spark.range(0, 1, 1, numPartitions=1).select(F.lit(header).alias(column))
 
 
 def write_graph_tsv(df: DataFrame, path: str, header: str, columns: Sequence[str]) -> None:
