@@ -46,25 +46,29 @@ def fields_of_rewrite(rewritten: Column, value: Column) -> Column:
     return F.when(parsed, F.split(F.substring(rewritten, 2, 1 << 30), "\t", len(FIELDS)))
 
 
+# The same two steps as SQL expression text over columns ``value`` and ``_rw``
+# (the rewritten line) and ``_f`` (the field array); planning one expression
+# string is far cheaper on the Python side than building the column tree.
+FIELDS_SQL = (
+    "CASE WHEN startswith(_rw, '\\u0001') AND NOT startswith(value, '\\u0001') "
+    "THEN split(substring(_rw, 2), '\\t', 6) END"
+)
+TRIPLE_INLINE_SQL = (
+    "inline(CASE WHEN _f IS NOT NULL THEN array(named_struct("
+    "'subject', _f[0], "
+    "'predicate', _f[1], "
+    "'object', CASE WHEN _f[2] = '' THEN _f[5] ELSE _f[2] END, "
+    "'is_literal', _f[2] = '', "
+    "'lang', nullif(_f[3], ''), "
+    "'datatype', nullif(_f[4], ''))) END)"
+)
+
+
 def is_triple(value: Column) -> Column:
     """True when the line parses as a triple."""
     return value.rlike(TRIPLE_PATTERN)
 
 
-def triple_struct(fields: Column) -> Column:
-    """The typed triple of a field array: subject, predicate, object, is_literal, lang, datatype."""
-    iri = fields.getItem(2)
-    is_literal = iri == F.lit("")
-    return F.struct(
-        fields.getItem(0).alias("subject"),
-        fields.getItem(1).alias("predicate"),
-        F.when(is_literal, fields.getItem(5)).otherwise(iri).alias("object"),
-        is_literal.alias("is_literal"),
-        F.nullif(fields.getItem(3), F.lit("")).alias("lang"),
-        F.nullif(fields.getItem(4), F.lit("")).alias("datatype"),
-    )
-
-
 def unparsed_reason(value: Column) -> Column:
     """Coarse reason a line does not parse: blank, comment or malformed."""
     return (

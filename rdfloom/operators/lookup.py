@@ -1,14 +1,23 @@
 """Resolving IRIs to node ids.
 
-Every edge end is resolved by an inner equi-join on the exact IRI text against
-a node dictionary. The dictionary's row count is known exactly from id
-assignment, so it is broadcast only when that count is under a bound; beyond
-it, the join is a shuffle join, where adaptive execution splits the partitions
-of hot keys (one link target may carry a large share of all lines).
+Every edge end is resolved by an equi-join on the exact IRI text against a
+node dictionary. The dictionary's row count is known exactly from id
+assignment, so it is broadcast only when that count is under a bound.
+
+Beyond the bound the join shuffles both sides, and one key may carry a large
+share of all rows (a hub page that everything links to). Such keys are found
+first, from per-key counts aggregated map-side, and split: their fact rows
+are spread over several salt values by a hash of the row, and their
+dictionary rows are repeated once per salt, so no task receives more than
+about ``hot_rows`` rows of one key. The hot keys number at most
+``rows / hot_rows``; that set is broadcast only after its size is checked,
+and otherwise the plain shuffle join is left to adaptive execution's
+skew-join splitting.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,12 +27,67 @@ from rdfloom.operators.ids import NodeBlock
 # IRI and a long, so this keeps a broadcast to some tens of megabytes.
 DEFAULT_BROADCAST_ROWS = 200_000
 
+# A key with more fact rows than this is split across several join tasks.
+DEFAULT_HOT_ROWS = 1_000_000
+
+_SALT = "_salt"
+_SALTS = "_salts"
+
+
+def hot_keys(facts: DataFrame, column: str, hot_rows: int) -> DataFrame:
+    """``column, _salts``: keys with more than ``hot_rows`` rows and how many ways to split each."""
+    counts = facts.groupBy(column).agg(F.count(F.lit(1)).alias("_rows"))
+    return counts.where(F.col("_rows") > F.lit(hot_rows)).select(
+        column, F.ceil(F.col("_rows") / F.lit(hot_rows)).cast("int").alias(_SALTS)
+    )
+
 
-def dictionary_side(
-    frame: DataFrame, block: NodeBlock, *, broadcast_rows: int = DEFAULT_BROADCAST_ROWS
+def salted_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    column: str,
+    how: str,
+    *,
+    hot_rows: int = DEFAULT_HOT_ROWS,
+    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
+    """Shuffle join of ``facts`` with ``lookup`` on ``column``, hot keys split by salting."""
+    facts = facts.persist(StorageLevel.MEMORY_AND_DISK)
+    hot = hot_keys(facts, column, hot_rows).persist(StorageLevel.MEMORY_AND_DISK)
+    n_hot = hot.count()
+    if n_hot == 0 or n_hot > broadcast_rows:
+        hot.unpersist()
+        return facts.join(lookup, on=column, how=how)
+    marks = F.broadcast(hot)
+    row_hash = F.xxhash64(*[F.col(c) for c in facts.columns])
+    salted_facts = facts.join(marks, on=column, how="left").select(
+        *facts.columns,
+        F.when(F.col(_SALTS).isNull(), F.lit(0))
+        .otherwise(F.pmod(row_hash, F.col(_SALTS)))
+        .cast("int")
+        .alias(_SALT),
+    )
+    salts = F.when(F.col(_SALTS).isNull(), F.array(F.lit(0))).otherwise(
+        F.sequence(F.lit(0), F.col(_SALTS) - 1)
+    )
+    salted_lookup = lookup.join(marks, on=column, how="left").select(
+        *lookup.columns, F.explode(salts).alias(_SALT)
+    )
+    return salted_facts.join(salted_lookup, on=[column, _SALT], how=how).drop(_SALT)
+
+
+def _join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    column: str,
+    block: NodeBlock,
+    how: str,
+    broadcast_rows: int,
+    hot_rows: int,
 ) -> DataFrame:
-    """``frame`` (derived from ``block``) marked for broadcast when the block is small enough."""
-    return F.broadcast(frame) if block.count <= broadcast_rows else frame
+    if block.count <= broadcast_rows:
+        return facts.join(F.broadcast(lookup), on=column, how=how)
+    return salted_join(facts, lookup, column, how, hot_rows=hot_rows, broadcast_rows=broadcast_rows)
 
 
 def resolve(
@@ -33,19 +97,22 @@ def resolve(
     id_name: str,
     *,
     carry: dict[str, str] | None = None,
+    how: str = "inner",
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    hot_rows: int = DEFAULT_HOT_ROWS,
 ) -> DataFrame:
-    """Add ``id_name``, the id of ``facts[column]`` in ``block``; rows without a node drop out.
+    """Add ``id_name``, the id of ``facts[column]`` in ``block``.
 
-    ``carry`` maps further node columns to the names they get on ``facts``.
+    With ``how='inner'`` rows without a node drop out; with ``how='left'`` they
+    stay with a null id. ``carry`` maps further node columns to the names they
+    get on ``facts``.
     """
     lookup = block.frame.select(
         F.col(block.key).alias(column),
         F.col(block.id_col).alias(id_name),
         *[F.col(src).alias(dst) for src, dst in (carry or {}).items()],
     )
-    side = dictionary_side(lookup, block, broadcast_rows=broadcast_rows)
-    return facts.join(side, on=column, how="inner")
+    return _join(facts, lookup, column, block, how, broadcast_rows, hot_rows)
 
 
 def keep_known(
@@ -54,11 +121,11 @@ def keep_known(
     block: NodeBlock,
     *,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    hot_rows: int = DEFAULT_HOT_ROWS,
 ) -> DataFrame:
     """Rows of ``facts`` whose ``column`` is a key of ``block``."""
     keys = block.frame.select(F.col(block.key).alias(column))
-    side = dictionary_side(keys, block, broadcast_rows=broadcast_rows)
-    return facts.join(side, on=column, how="left_semi")
+    return _join(facts, keys, column, block, "left_semi", broadcast_rows, hot_rows)
 
 
 def drop_known(
@@ -67,8 +134,8 @@ def drop_known(
     block: NodeBlock,
     *,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    hot_rows: int = DEFAULT_HOT_ROWS,
 ) -> DataFrame:
     """Rows of ``facts`` whose ``column`` is not a key of ``block``."""
     keys = block.frame.select(F.col(block.key).alias(column))
-    side = dictionary_side(keys, block, broadcast_rows=broadcast_rows)
-    return facts.join(side, on=column, how="left_anti")
+    return _join(facts, keys, column, block, "left_anti", broadcast_rows, hot_rows)

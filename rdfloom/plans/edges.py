@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from rdfloom import vocab
 from rdfloom.operators.extract import category_pairs, page_links, type_pairs
 from rdfloom.operators.ids import NodeBlock
-from rdfloom.operators.lookup import dictionary_side, resolve
+from rdfloom.operators.lookup import resolve
 
 EDGE_COLUMNS = ("start", "end", "type", "start_label", "start_dbpedia", "end_label", "end_dbpedia")
 
@@ -85,18 +85,14 @@ def rels(edges: DataFrame) -> DataFrame:
 def flag_ends(kind: EdgeKind, start_block: NodeBlock, end_block: NodeBlock) -> DataFrame:
     """Candidates with ``has_start`` and ``has_end``: whether each end is a node of its label."""
 
-    def marks(block: NodeBlock, column: str, flag: str) -> DataFrame:
-        frame = block.frame.select(F.col(block.key).alias(column), F.lit(True).alias(flag))
-        return dictionary_side(frame, block)
-
-    flagged = kind.pairs.join(marks(start_block, "start_dbpedia", "has_start"), "start_dbpedia", "left")
-    flagged = flagged.join(marks(end_block, "end_dbpedia", "has_end"), "end_dbpedia", "left")
+    flagged = resolve(kind.pairs, "start_dbpedia", start_block, "_start", how="left")
+    flagged = resolve(flagged, "end_dbpedia", end_block, "_end", how="left")
     return flagged.select(
         F.lit(kind.type).alias("type"),
         "start_dbpedia",
         "end_dbpedia",
-        F.coalesce("has_start", F.lit(False)).alias("has_start"),
-        F.coalesce("has_end", F.lit(False)).alias("has_end"),
+        F.col("_start").isNotNull().alias("has_start"),
+        F.col("_end").isNotNull().alias("has_end"),
     )
 
 

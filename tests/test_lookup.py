@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 from rdfloom.operators.ids import assign_ids
-from rdfloom.operators.lookup import drop_known, keep_known, resolve
+from rdfloom.operators.lookup import drop_known, hot_keys, keep_known, resolve
 
 
 def test_shuffle_and_broadcast_lookups_agree_with_a_hot_key(spark):
@@ -17,14 +17,31 @@ def test_shuffle_and_broadcast_lookups_agree_with_a_hot_key(spark):
     links += [("red_link", "p0001"), ("p0002", "missing")]
     facts = spark.createDataFrame(links, "source string, target string")
 
-    def edges(rows):
-        with_start = resolve(facts, "source", block, "start", broadcast_rows=rows)
-        return Counter(tuple(r) for r in resolve(with_start, "target", block, "end", broadcast_rows=rows)
-                       .select("start", "end").collect())
+    def edges(rows, hot):
+        with_start = resolve(facts, "source", block, "start", broadcast_rows=rows, hot_rows=hot)
+        both = resolve(with_start, "target", block, "end", broadcast_rows=rows, hot_rows=hot)
+        return Counter(tuple(r) for r in both.select("start", "end").collect())
 
     ids = {p: i for i, p in enumerate(pages)}
     want = Counter((ids[s], ids[t]) for s, t in links if s in ids and t in ids)
-    assert edges(10**9) == want
-    assert edges(0) == want
-    assert keep_known(facts, "target", block, broadcast_rows=0).count() == len(links) - 1
-    assert drop_known(facts, "source", block, broadcast_rows=0).count() == 1
+    assert edges(10**9, 10**9) == want
+    assert edges(0, 10**9) == want
+    # The hot target is split six ways; every other key stays whole.
+    assert edges(0, 500) == want
+    assert keep_known(facts, "target", block, broadcast_rows=0, hot_rows=500).count() == len(links) - 1
+    assert drop_known(facts, "source", block, broadcast_rows=0, hot_rows=500).count() == 1
+
+
+def test_hot_keys_are_counted_before_the_join(spark):
+    rows = [("hot", i) for i in range(2500)] + [("cold", i) for i in range(10)]
+    facts = spark.createDataFrame(rows, "k string, v int")
+    hot = {r["k"]: r["_salts"] for r in hot_keys(facts, "k", 1000).collect()}
+    assert hot == {"hot": 3}
+
+
+def test_left_lookup_keeps_unknown_rows(spark):
+    block = assign_ids(spark.createDataFrame([("a",), ("b",)], "dbpedia string"), "dbpedia")
+    facts = spark.createDataFrame([("a",), ("z",), ("b",), ("a",)], "k string")
+    for rows in (10**9, 0):
+        got = Counter(tuple(r) for r in resolve(facts, "k", block, "id", how="left", broadcast_rows=rows).collect())
+        assert got == Counter([("a", 0), ("a", 0), ("b", 1), ("z", None)])
