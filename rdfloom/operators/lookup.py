@@ -87,6 +87,10 @@ def _join(
 ) -> DataFrame:
     if block.count <= broadcast_rows:
         return facts.join(F.broadcast(lookup), on=column, how=how)
+    if facts.isStreaming:
+        # A stream cannot be counted ahead of the join: each micro-batch joins
+        # the fixed dictionary with a plain shuffle join.
+        return facts.join(lookup, on=column, how=how)
     return salted_join(facts, lookup, column, how, hot_rows=hot_rows, broadcast_rows=broadcast_rows)
 
 
