@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import argparse
 
+from pyspark.sql import SparkSession
+
 from rdfloom.plans.graph import import_graph
 from rdfloom.session import build_session, ensure_checkpoint_dir
 from rdfloom.sources.dumps import load_dumps
@@ -23,6 +25,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--master", help="Spark master, when not set by spark-submit")
     args = parser.parse_args(argv)
 
+    existing = SparkSession.getActiveSession()
     spark = build_session(master=args.master)
     ensure_checkpoint_dir(spark)
     graph = import_graph(load_dumps(spark, args.dumps), args.out)
@@ -34,7 +37,8 @@ def main(argv: list[str] | None = None) -> int:
         from rdfloom.jobs import export_graph
 
         export_graph(spark, args.out, args.export).count()
-    spark.stop()
+    if existing is None:
+        spark.stop()
     return 0
 
 

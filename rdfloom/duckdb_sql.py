@@ -425,6 +425,31 @@ STREAM_PARSE_TRIPLES = _query(
     "SELECT subject, predicate, object, is_literal, lang, datatype FROM t_page_links_en", "t_page_links_en"
 )
 STREAM_PAGE_RELS = PAGE_RELS
+HOT_LINK_TARGETS = _query(
+    """SELECT t.target, p.title, t.links, t.links / (SELECT sum(links) FROM (
+         SELECT count(*) AS links FROM links GROUP BY target)) AS share
+FROM (SELECT target, count(*) AS links FROM links GROUP BY target
+      ORDER BY links DESC, target ASC LIMIT 100) t
+LEFT JOIN pages p ON p.dbpedia = t.target""",
+    "links",
+    "pages",
+)
+IMPORT_SUMMARY = _query(
+    f"""SELECT 'page_nodes' AS item, count(*) AS rows FROM pages
+UNION ALL SELECT 'page_rels', count(*) FROM link_edges
+UNION ALL SELECT 'category_nodes', count(*) FROM cats
+UNION ALL SELECT 'category_rels', (SELECT count(*) FROM member_edges) + (SELECT count(*) FROM hierarchy_edges)
+UNION ALL SELECT 'ontology_nodes', count(*) FROM classes
+UNION ALL SELECT 'ontology_rels', count(*) FROM type_edges
+UNION ALL SELECT 'unparsed:' || dump, count(*) FROM lines WHERE NOT regexp_matches(value, '{TRIPLE_RE}') GROUP BY dump
+UNION ALL SELECT 'dangling:' || type || ':' ||
+       CASE WHEN NOT has_start AND NOT has_end THEN 'both' WHEN NOT has_start THEN 'start' ELSE 'end' END,
+       count(*)
+FROM candidates WHERE NOT (has_start AND has_end) GROUP BY 1""",
+    "all_edges",
+    "candidates",
+    "lines",
+)
 
 ALL: dict[str, str] = {
     "import_graph": IMPORT_GRAPH,
@@ -481,4 +506,6 @@ ALL: dict[str, str] = {
     "id_block_ranges": ID_BLOCK_RANGES,
     "stream_parse_triples": STREAM_PARSE_TRIPLES,
     "stream_page_rels": STREAM_PAGE_RELS,
+    "hot_link_targets": HOT_LINK_TARGETS,
+    "import_summary": IMPORT_SUMMARY,
 }

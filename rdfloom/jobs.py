@@ -286,16 +286,7 @@ def encode_page_types(spark: SparkSession, folder: str) -> DataFrame:
 
 def _candidate_flags(spark: SparkSession, folder: str) -> DataFrame:
     dumps, pages, categories, classes = _blocks(spark, folder, vocab.DUMPS)
-    flagged = [
-        E.flag_ends(E.link_candidates(dumps[vocab.PAGE_LINKS]), pages, pages),
-        E.flag_ends(E.membership_candidates(dumps[vocab.ARTICLE_CATEGORIES]), categories, pages),
-        E.flag_ends(E.hierarchy_candidates(dumps[vocab.SKOS_CATEGORIES]), categories, categories),
-        E.flag_ends(E.type_candidates(dumps[vocab.INSTANCE_TYPES]), classes, pages),
-    ]
-    out = flagged[0]
-    for frame in flagged[1:]:
-        out = out.unionByName(frame)
-    return out
+    return E.candidate_flags(dumps, pages, categories, classes)
 
 
 def drop_dangling_edges(spark: SparkSession, folder: str) -> DataFrame:
@@ -339,6 +330,34 @@ def ontology_membership_titles(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def hot_link_targets(spark: SparkSession, folder: str) -> DataFrame:
+    """The 100 link targets with the most incoming link lines, with their share of all links."""
+    dumps = _dumps(spark, folder, vocab.WIKIPEDIA_LINKS, vocab.LABELS, vocab.PAGE_LINKS)
+    pages = N.page_nodes(dumps[vocab.WIKIPEDIA_LINKS], dumps[vocab.LABELS])
+    return R.hot_link_targets(X.page_links(dumps[vocab.PAGE_LINKS]), pages, top=100)
+
+
+def import_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts of the six graph tables, unparsed lines per dump and dropped candidate edges.
+
+    ``item`` names what is counted: a table (``page_nodes``), ``unparsed:<dump>``
+    or ``dangling:<type>:<missing end>``.
+    """
+    dumps = _dumps(spark, folder)
+    graph = P.build_graph(dumps)
+    counted = dict(graph.tables())
+    bad = T.unparsed_lines(dumps.tagged()).select(F.concat(F.lit("unparsed:"), "dump").alias("item"))
+    flags = E.candidate_flags(
+        dumps, graph.pages.pages, graph.categories.categories, graph.ontology.classes
+    )
+    dropped = E.dangling_candidates(flags).select(
+        F.concat_ws(":", F.lit("dangling"), "type", "missing").alias("item")
+    )
+    tables = R.table_counts(counted)
+    extra = bad.unionByName(dropped).groupBy("item").agg(F.count(F.lit(1)).alias("rows"))
+    return tables.unionByName(extra)
+
+
 def format_rows(spark: SparkSession, folder: str) -> DataFrame:
     return render_rows(page_nodes(spark, folder), vocab.PAGE_NODE_COLUMNS)
 

@@ -114,3 +114,17 @@ def dangling_candidates(flagged: DataFrame) -> DataFrame:
     return flagged.where(~(has_start & has_end)).select(
         "type", "start_dbpedia", "end_dbpedia", missing.alias("missing")
     )
+
+
+def candidate_flags(dumps, pages: NodeBlock, categories: NodeBlock, classes: NodeBlock) -> DataFrame:
+    """Every candidate edge of the four kinds, flagged with whether each end is a node."""
+    flagged = [
+        flag_ends(link_candidates(dumps[vocab.PAGE_LINKS]), pages, pages),
+        flag_ends(membership_candidates(dumps[vocab.ARTICLE_CATEGORIES]), categories, pages),
+        flag_ends(hierarchy_candidates(dumps[vocab.SKOS_CATEGORIES]), categories, categories),
+        flag_ends(type_candidates(dumps[vocab.INSTANCE_TYPES]), classes, pages),
+    ]
+    out = flagged[0]
+    for frame in flagged[1:]:
+        out = out.unionByName(frame)
+    return out

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,3 +47,40 @@ def id_block_ranges(node_dictionary: DataFrame) -> DataFrame:
 def max_node_id(node_dictionary: DataFrame) -> DataFrame:
     """``label, max_id``: the highest id of each label with at least one node."""
     return node_dictionary.groupBy("label").agg(F.max("id").alias("max_id"))
+
+
+def hot_link_targets(links: DataFrame, pages: NodeBlock, top: int = 100) -> DataFrame:
+    """``target, title, links, share``: the ``top`` link targets by incoming link lines.
+
+    Counts aggregate map-side, so a target with a large share of all lines
+    reaches the final count as one row per map task. The counts are persisted,
+    their total taken as one number, and the top rows come from a distributed
+    top-k, ties broken by IRI. ``title`` is the target's page title, null when
+    the target is no page or has none.
+    """
+    counts = (
+        links.groupBy("target")
+        .agg(F.count(F.lit(1)).alias("links"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    total = counts.agg(F.sum("links")).first()[0] or 0
+    ranked = counts.orderBy(F.col("links").desc(), F.col("target").asc()).limit(top)
+    titles = pages.frame.select(F.col("dbpedia").alias("target"), "title")
+    return ranked.join(titles, on="target", how="left").select(
+        "target",
+        "title",
+        "links",
+        (F.col("links") / F.lit(max(total, 1))).alias("share"),
+    )
+
+
+def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
+    """``item, rows``: the row count of each named table, empty tables included, in one plan."""
+    frames = [
+        df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("item"), "rows")
+        for name, df in tables.items()
+    ]
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
+    return out
