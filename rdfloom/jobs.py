@@ -148,6 +148,15 @@ def group_members(spark: SparkSession, folder: str) -> DataFrame:
     return G.group_members(_article_pairs(spark, folder), "category", "member", "members", "n_members")
 
 
+def category_member_chunks(spark: SparkSession, folder: str) -> DataFrame:
+    """Each category's members in byte order, in lists of at most 100,000 members.
+
+    The bounded form of ``group_members``: a category holding a large share of
+    all article lines is listed over several rows instead of one huge row.
+    """
+    return G.member_chunks(_article_pairs(spark, folder), "category", "member", "members")
+
+
 def flatten_members(spark: SparkSession, folder: str) -> DataFrame:
     groups = G.group_members(_article_pairs(spark, folder), "category", "member", "members", "n_members")
     return G.flatten_members(groups, "category", "members", "member")

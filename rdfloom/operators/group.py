@@ -7,9 +7,11 @@ aggregation as one partial row per map task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rdfloom.session import ensure_checkpoint_dir
+
 
 def merge_page_attributes(attrs: DataFrame) -> DataFrame:
     """``dbpedia, wikipedia, title``: one row per page from ``dbpedia, kind, value`` attributes.
@@ -55,3 +57,44 @@ def distinct_keys(categories: DataFrame, classes: DataFrame) -> DataFrame:
             classes.select(F.lit("class").alias("kind"), F.col("class").alias("dbpedia")).distinct()
         )
     )
+
+
+def member_chunks(
+    pairs: DataFrame,
+    key: str,
+    member: str,
+    list_name: str,
+    *,
+    chunk_rows: int = 100_000,
+) -> DataFrame:
+    """``key, chunk, list_name``: each key's members in byte order, in lists of at most ``chunk_rows``.
+
+    The bounded form of ``group_members``: pairs are range-partitioned on
+    (key, member), so a key with a very large share of all pairs spans several
+    partitions and no task assembles its whole list. Each row is tagged with its
+    partition and position; positions are cut into runs of ``chunk_rows``, and a
+    chunk is one key's rows within one run. The tagged pairs are checkpointed
+    because range bounds come from sampling. ``chunk`` numbers a key's chunks
+    0, 1, ... in member order, so concatenating them gives the full sorted list.
+    """
+    ensure_checkpoint_dir(pairs.sparkSession)
+    ranged = (
+        pairs.select(key, member)
+        .repartitionByRange(key, member)
+        .sortWithinPartitions(key, member)
+        .withColumn("_pos", F.monotonically_increasing_id())
+    )
+    frozen = ranged.checkpoint(eager=True)
+    run = F.shiftright(F.col("_pos"), 33) * F.lit(1 << 33) + F.floor(
+        F.col("_pos").bitwiseAND(F.lit((1 << 33) - 1)) / F.lit(chunk_rows)
+    )
+    chunks = frozen.groupBy(key, run.cast("bigint").alias("_run")).agg(
+        F.sort_array(F.collect_list(member)).alias(list_name)
+    )
+    # Chunks are numbered on the small (key, run) table alone, so the window over
+    # a hot key's runs never carries the member lists into one task.
+    order = Window.partitionBy(key).orderBy("_run")
+    numbers = chunks.select(key, "_run").withColumn(
+        "chunk", (F.row_number().over(order) - 1).cast("bigint")
+    )
+    return chunks.join(numbers, [key, "_run"]).select(key, "chunk", list_name)

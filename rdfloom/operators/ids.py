@@ -8,9 +8,10 @@ key (plus an offset):
 2. tag each row with its partition and its position in the partition
    (``monotonically_increasing_id`` keeps the partition index in the upper 31
    bits and the position in the lower 33);
-3. checkpoint reliably: range bounds come from sampling, so a second evaluation
-   could draw other bounds, and the numbered table must be the same every time
-   it is read;
+3. freeze the tagged table as Parquet in the session's shared checkpoint
+   folder: range bounds come from sampling, so a second evaluation could draw
+   other bounds, and the numbered table must be the same every time it is read.
+   Parquet also lets each later lookup read only the key and id columns;
 4. count the rows of each partition (one row per partition, so this tiny table
    is the only thing brought to the driver) and turn the counts into starting
    offsets, applied as a literal array indexed by partition.
@@ -25,7 +26,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rdfloom.session import ensure_checkpoint_dir
+from rdfloom.session import scratch_dir
 
 _POSITION_BITS = 33
 
@@ -68,12 +69,14 @@ def assign_ids(
 
     ``key`` must be unique and non-null in ``df``. Other columns ride along.
     """
-    ensure_checkpoint_dir(df.sparkSession)
+    spark = df.sparkSession
     ranged = (
         df.repartitionByRange(partitions, key) if partitions else df.repartitionByRange(key)
     ).sortWithinPartitions(key)
     tagged = ranged.withColumn("_pos", F.monotonically_increasing_id())
-    frozen = tagged.checkpoint(eager=True)
+    table = scratch_dir(spark, "ids")
+    tagged.write.parquet(table)
+    frozen = spark.read.parquet(table)
 
     part = F.shiftright(F.col("_pos"), _POSITION_BITS)
     counts = frozen.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("n")).collect()
