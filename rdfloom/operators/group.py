@@ -70,8 +70,9 @@ def member_chunks(
     """``key, chunk, list_name``: each key's members in byte order, in lists of at most ``chunk_rows``.
 
     The bounded form of ``group_members``: pairs are range-partitioned on
-    (key, member), so a key with a very large share of all pairs spans several
-    partitions and no task assembles its whole list. Each row is tagged with its
+    (key, member, input partition), so a key with a very large share of all
+    pairs spans several partitions and no task assembles its whole list; the
+    input partition splits a run of identical copies of one pair the same way. Each row is tagged with its
     partition and position; positions are cut into runs of ``chunk_rows``, and a
     chunk is one key's rows within one run. The tagged pairs are checkpointed
     because range bounds come from sampling. ``chunk`` numbers a key's chunks
@@ -79,9 +80,9 @@ def member_chunks(
     """
     ensure_checkpoint_dir(pairs.sparkSession)
     ranged = (
-        pairs.select(key, member)
-        .repartitionByRange(key, member)
-        .sortWithinPartitions(key, member)
+        pairs.select(key, member, F.spark_partition_id().alias("_part"))
+        .repartitionByRange(key, member, "_part")
+        .sortWithinPartitions(key, member, "_part")
         .withColumn("_pos", F.monotonically_increasing_id())
     )
     frozen = ranged.checkpoint(eager=True)

@@ -7,9 +7,12 @@ assignment, so it is broadcast only when that count is under a bound.
 Beyond the bound the join shuffles both sides, and one key may carry a large
 share of all rows (a hub page that everything links to). Such keys are found
 first, from per-key counts aggregated map-side, and split: their fact rows
-are spread over several salt values by a hash of the row, and their
-dictionary rows are repeated once per salt, so no task receives more than
-about ``hot_rows`` rows of one key. The hot keys number at most
+are spread over several salt values by a hash of the row and of the input
+partition it sits in, and their dictionary rows are repeated once per salt,
+so no task receives more than about ``hot_rows`` rows of one key. The input
+partition is part of the hash so that many identical copies of one line
+spread too; it is the same when a lost partition is recomputed, so a retried
+task sends every row to the salt it went to before. The hot keys number at most
 ``rows / hot_rows``; that set is broadcast only after its size is checked,
 and otherwise the plain shuffle join is left to adaptive execution's
 skew-join splitting.
@@ -42,6 +45,18 @@ def hot_keys(facts: DataFrame, column: str, hot_rows: int) -> DataFrame:
     )
 
 
+def salt_rows(facts: DataFrame, hot: DataFrame, column: str) -> DataFrame:
+    """``facts`` plus ``_salt``: 0 for cold keys, a value below the key's ``_salts`` for hot ones."""
+    row_hash = F.xxhash64(*[F.col(c) for c in facts.columns], F.spark_partition_id())
+    return facts.join(hot, on=column, how="left").select(
+        *facts.columns,
+        F.when(F.col(_SALTS).isNull(), F.lit(0))
+        .otherwise(F.pmod(row_hash, F.col(_SALTS)))
+        .cast("int")
+        .alias(_SALT),
+    )
+
+
 def salted_join(
     facts: DataFrame,
     lookup: DataFrame,
@@ -59,14 +74,7 @@ def salted_join(
         hot.unpersist()
         return facts.join(lookup, on=column, how=how)
     marks = F.broadcast(hot)
-    row_hash = F.xxhash64(*[F.col(c) for c in facts.columns])
-    salted_facts = facts.join(marks, on=column, how="left").select(
-        *facts.columns,
-        F.when(F.col(_SALTS).isNull(), F.lit(0))
-        .otherwise(F.pmod(row_hash, F.col(_SALTS)))
-        .cast("int")
-        .alias(_SALT),
-    )
+    salted_facts = salt_rows(facts, marks, column)
     salts = F.when(F.col(_SALTS).isNull(), F.array(F.lit(0))).otherwise(
         F.sequence(F.lit(0), F.col(_SALTS) - 1)
     )

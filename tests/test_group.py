@@ -49,3 +49,17 @@ def test_member_chunks_are_bounded_and_ordered(spark):
         numbers[r["category"]].append(r["chunk"])
     assert all(sorted(v) == list(range(len(v))) for v in numbers.values())
     assert len(numbers["Category:Hot"]) >= 3005 // 400
+
+
+def test_member_chunks_with_many_copies_of_one_pair(spark):
+    # A third of all pairs are copies of one pair; names made up for the test.
+    rows = [("Category:Copy", "m1")] * 3000 + [("Category:Copy", "m0"), ("Category:Copy", "m2")]
+    rows += [(f"Category:C{i % 7}", f"m{i}") for i in range(6000)]
+    pairs = spark.createDataFrame(rows, "category string, member string").repartition(6)
+    chunks = member_chunks(pairs, "category", "member", "members", chunk_rows=500).collect()
+    assert all(len(r["members"]) <= 500 for r in chunks)
+    joined = defaultdict(list)
+    for r in sorted(chunks, key=lambda r: (r["category"], r["chunk"])):
+        joined[r["category"]].extend(r["members"])
+    assert joined["Category:Copy"] == ["m0"] + ["m1"] * 3000 + ["m2"]
+    assert sum(len(v) for v in joined.values()) == len(rows)

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from rdfloom.operators.ids import assign_ids
-from rdfloom.operators.lookup import drop_known, hot_keys, keep_known, resolve
+from rdfloom.operators.lookup import drop_known, hot_keys, keep_known, resolve, salt_rows
 
 
 def test_shuffle_and_broadcast_lookups_agree_with_a_hot_key(spark):
@@ -39,6 +41,20 @@ def test_hot_keys_are_counted_before_the_join(spark):
     assert hot == {"hot": 3}
 
 
+def test_copies_of_one_line_spread_over_salts(spark):
+    # Many identical copies of one line: a row hash alone would send them all to one salt.
+    facts = spark.createDataFrame([("a", "p0007")] * 3000 + [("b", "p0001")], "source string, target string")
+    facts = facts.repartition(6)
+    hot = hot_keys(facts, "target", 500)
+    salted = salt_rows(facts, F.broadcast(hot), "target")
+    counts = salted.where("target = 'p0007'").groupBy("_salt").agg(F.count(F.lit(1)).alias("n"))
+    per_salt = {r["_salt"]: r["n"] for r in counts.collect()}
+    assert sum(per_salt.values()) == 3000
+    assert len(per_salt) > 1
+    assert all(0 <= s < 6 for s in per_salt)
+    assert salted.where("target = 'p0001'").select("_salt").collect()[0][0] == 0
+
+
 def test_left_lookup_keeps_unknown_rows(spark):
     block = assign_ids(spark.createDataFrame([("a",), ("b",)], "dbpedia string"), "dbpedia")
     facts = spark.createDataFrame([("a",), ("z",), ("b",), ("a",)], "k string")
