@@ -6,9 +6,9 @@ tab-separated directories in the order the blocks depend on each other:
 pages first (their dictionary resolves every edge), then categories (their
 last id sets the class offset), then classes.
 
-The numbered node tables are the only materialised intermediates (reliable
-checkpoints); every other step is planned and optimised by Spark as one job
-per output.
+The numbered node tables are the only materialised intermediates (Parquet
+tables in the session's shared checkpoint folder); every other step is
+planned and optimised by Spark as one job per output.
 """
 
 from __future__ import annotations
