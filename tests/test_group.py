@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
 import random
 from collections import Counter, defaultdict
 
+from rdfloom import jobs
 from rdfloom.operators.group import flatten_members, group_members, member_chunks
 
 
@@ -63,3 +65,13 @@ def test_member_chunks_with_many_copies_of_one_pair(spark):
         joined[r["category"]].extend(r["members"])
     assert joined["Category:Copy"] == ["m0"] + ["m1"] * 3000 + ["m2"]
     assert sum(len(v) for v in joined.values()) == len(rows)
+
+
+def test_category_chunks_on_the_dumps_join_back_to_whole_lists(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    whole = {r["category"]: r["members"] for r in jobs.group_members(spark, folder).collect()}
+    chunks = jobs.category_member_chunks(spark, folder).collect()
+    joined = defaultdict(list)
+    for r in sorted(chunks, key=lambda r: (r["category"], r["chunk"])):
+        joined[r["category"]].extend(r["members"])
+    assert dict(joined) == whole
