@@ -167,6 +167,16 @@ def class_instance_lists(spark: SparkSession, folder: str) -> DataFrame:
     return G.group_members(pairs, "class", "instance", "instances", "n_instances")
 
 
+def class_instance_chunks(spark: SparkSession, folder: str) -> DataFrame:
+    """Each class's instances in byte order, in lists of at most 100,000 instances.
+
+    The bounded form of ``class_instance_lists``: a class most resources are
+    typed with is listed over several rows instead of one huge row.
+    """
+    pairs = X.type_pairs(_dumps(spark, folder, vocab.INSTANCE_TYPES)[vocab.INSTANCE_TYPES])
+    return G.member_chunks(pairs, "class", "instance", "instances")
+
+
 def distinct_keys(spark: SparkSession, folder: str) -> DataFrame:
     dumps = _dumps(spark, folder, vocab.ARTICLE_CATEGORIES, vocab.INSTANCE_TYPES)
     return G.distinct_keys(

@@ -75,3 +75,13 @@ def test_category_chunks_on_the_dumps_join_back_to_whole_lists(spark, data_dir):
     for r in sorted(chunks, key=lambda r: (r["category"], r["chunk"])):
         joined[r["category"]].extend(r["members"])
     assert dict(joined) == whole
+
+
+def test_class_chunks_on_the_dumps_join_back_to_whole_lists(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    whole = {r["class"]: r["instances"] for r in jobs.class_instance_lists(spark, folder).collect()}
+    chunks = jobs.class_instance_chunks(spark, folder).collect()
+    joined = defaultdict(list)
+    for r in sorted(chunks, key=lambda r: (r["class"], r["chunk"])):
+        joined[r["class"]].extend(r["instances"])
+    assert dict(joined) == whole
