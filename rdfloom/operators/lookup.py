@@ -6,13 +6,17 @@ assignment, so it is broadcast only when that count is under a bound.
 
 Beyond the bound the join shuffles both sides, and one key may carry a large
 share of all rows (a hub page that everything links to). Such keys are found
-first, from per-key counts aggregated map-side, and split: their fact rows
+first, from per-key counts of a sample of the rows (a key at the bound has
+about a thousand sampled rows, so the count shuffles a small fraction of what
+an exact count would), and split: their fact rows
 are spread over several salt values by a hash of the row and of the input
 partition it sits in, and their dictionary rows are repeated once per salt,
 so no task receives more than about ``hot_rows`` rows of one key. The input
 partition is part of the hash so that many identical copies of one line
 spread too; it is the same when a lost partition is recomputed, so a retried
-task sends every row to the salt it went to before. The hot keys number at most
+task sends every row to the salt it went to before. Which keys are salted
+only balances the work; the joined rows are the same either way. The hot set
+is checkpointed so both sides of the join see the same one. The hot keys number at most
 ``rows / hot_rows``; that set is broadcast only after its size is checked,
 and otherwise the plain shuffle join is left to adaptive execution's
 skew-join splitting.
@@ -25,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rdfloom.operators.ids import NodeBlock
+from rdfloom.session import ensure_checkpoint_dir
 
 # Dictionaries up to this many rows are broadcast; a page dictionary row is an
 # IRI and a long, so this keeps a broadcast to some tens of megabytes.
@@ -33,13 +38,25 @@ DEFAULT_BROADCAST_ROWS = 200_000
 # A key with more fact rows than this is split across several join tasks.
 DEFAULT_HOT_ROWS = 1_000_000
 
+# Hot keys are counted on a sample in which a key at the bound expects this many rows.
+DEFAULT_SAMPLE_ROWS = 1_000
+
 _SALT = "_salt"
 _SALTS = "_salts"
 
 
-def hot_keys(facts: DataFrame, column: str, hot_rows: int) -> DataFrame:
-    """``column, _salts``: keys with more than ``hot_rows`` rows and how many ways to split each."""
-    counts = facts.groupBy(column).agg(F.count(F.lit(1)).alias("_rows"))
+def hot_keys(
+    facts: DataFrame, column: str, hot_rows: int, *, sample_rows: int = DEFAULT_SAMPLE_ROWS
+) -> DataFrame:
+    """``column, _salts``: keys with more than about ``hot_rows`` rows and how many ways to split each.
+
+    Rows are counted on a sample of ``sample_rows / hot_rows`` of ``facts``
+    (all of it when that is 1 or more) and scaled back up.
+    """
+    fraction = sample_rows / hot_rows
+    sampled = facts if fraction >= 1 else facts.sample(fraction=fraction, seed=7)
+    scale = 1.0 if fraction >= 1 else 1.0 / fraction
+    counts = sampled.groupBy(column).agg((F.count(F.lit(1)) * F.lit(scale)).alias("_rows"))
     return counts.where(F.col("_rows") > F.lit(hot_rows)).select(
         column, F.ceil(F.col("_rows") / F.lit(hot_rows)).cast("int").alias(_SALTS)
     )
@@ -65,13 +82,14 @@ def salted_join(
     *,
     hot_rows: int = DEFAULT_HOT_ROWS,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    sample_rows: int = DEFAULT_SAMPLE_ROWS,
 ) -> DataFrame:
     """Shuffle join of ``facts`` with ``lookup`` on ``column``, hot keys split by salting."""
+    ensure_checkpoint_dir(facts.sparkSession)
     facts = facts.persist(StorageLevel.MEMORY_AND_DISK)
-    hot = hot_keys(facts, column, hot_rows).persist(StorageLevel.MEMORY_AND_DISK)
+    hot = hot_keys(facts, column, hot_rows, sample_rows=sample_rows).checkpoint(eager=True)
     n_hot = hot.count()
     if n_hot == 0 or n_hot > broadcast_rows:
-        hot.unpersist()
         return facts.join(lookup, on=column, how=how)
     marks = F.broadcast(hot)
     salted_facts = salt_rows(facts, marks, column)

@@ -7,7 +7,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from rdfloom.operators.ids import assign_ids
-from rdfloom.operators.lookup import drop_known, hot_keys, keep_known, resolve, salt_rows
+from rdfloom.operators.lookup import drop_known, hot_keys, keep_known, resolve, salt_rows, salted_join
 
 
 def test_shuffle_and_broadcast_lookups_agree_with_a_hot_key(spark):
@@ -55,6 +55,32 @@ def test_copies_of_one_line_spread_over_salts(spark):
     assert salted.where("target = 'p0001'").select("_salt").collect()[0][0] == 0
 
 
+def test_hot_keys_from_a_sample(spark):
+    rows = [("hot", i) for i in range(40_000)] + [(f"cold{i % 500}", i) for i in range(20_000)]
+    facts = spark.createDataFrame(rows, "k string, v int")
+    # A tenth of the rows is counted; the hot key's estimate lands near 40,000.
+    hot = {r["k"]: r["_salts"] for r in hot_keys(facts, "k", 10_000, sample_rows=1_000).collect()}
+    assert set(hot) == {"hot"}
+    assert 3 <= hot["hot"] <= 5
+
+
+def test_salted_join_with_sampled_hot_keys_keeps_every_row(spark):
+    facts = spark.createDataFrame(
+        [("hub", i) for i in range(4000)] + [(f"k{i % 300}", i) for i in range(3000)] + [("gone", 1)] * 3,
+        "key string, v int",
+    ).repartition(4)
+    lookup = spark.createDataFrame([("hub", 0)] + [(f"k{i}", i + 1) for i in range(300)], "key string, id int")
+    want = Counter(tuple(r) for r in facts.join(lookup, "key", "inner").select("key", "v", "id").collect())
+    for how, expect in (("inner", want), ("left", None)):
+        got = salted_join(facts, lookup, "key", how, hot_rows=1000, broadcast_rows=10, sample_rows=200)
+        rows = Counter(tuple(r) for r in got.select("key", "v", "id").collect())
+        if expect is not None:
+            assert rows == expect
+        else:
+            assert sum(rows.values()) == facts.count()
+            assert rows[("gone", 1, None)] == 3
+
+
 def test_left_lookup_keeps_unknown_rows(spark):
     block = assign_ids(spark.createDataFrame([("a",), ("b",)], "dbpedia string"), "dbpedia")
     facts = spark.createDataFrame([("a",), ("z",), ("b",), ("a",)], "k string")
