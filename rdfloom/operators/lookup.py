@@ -38,6 +38,11 @@ DEFAULT_BROADCAST_ROWS = 200_000
 # A key with more fact rows than this is split across several join tasks.
 DEFAULT_HOT_ROWS = 1_000_000
 
+# A hot set up to this many keys is broadcast to mark the rows to salt; it holds
+# at most rows / hot_rows keys, and past this bound adaptive skew-join splitting
+# takes over.
+DEFAULT_HOT_SET_ROWS = 200_000
+
 # Hot keys are counted on a sample in which a key at the bound expects this many rows.
 DEFAULT_SAMPLE_ROWS = 1_000
 
@@ -81,7 +86,7 @@ def salted_join(
     how: str,
     *,
     hot_rows: int = DEFAULT_HOT_ROWS,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    hot_set_rows: int = DEFAULT_HOT_SET_ROWS,
     sample_rows: int = DEFAULT_SAMPLE_ROWS,
 ) -> DataFrame:
     """Shuffle join of ``facts`` with ``lookup`` on ``column``, hot keys split by salting."""
@@ -89,7 +94,7 @@ def salted_join(
     facts = facts.persist(StorageLevel.MEMORY_AND_DISK)
     hot = hot_keys(facts, column, hot_rows, sample_rows=sample_rows).checkpoint(eager=True)
     n_hot = hot.count()
-    if n_hot == 0 or n_hot > broadcast_rows:
+    if n_hot == 0 or n_hot > hot_set_rows:
         return facts.join(lookup, on=column, how=how)
     marks = F.broadcast(hot)
     salted_facts = salt_rows(facts, marks, column)
@@ -117,7 +122,7 @@ def _join(
         # A stream cannot be counted ahead of the join: each micro-batch joins
         # the fixed dictionary with a plain shuffle join.
         return facts.join(lookup, on=column, how=how)
-    return salted_join(facts, lookup, column, how, hot_rows=hot_rows, broadcast_rows=broadcast_rows)
+    return salted_join(facts, lookup, column, how, hot_rows=hot_rows)
 
 
 def resolve(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -72,7 +73,7 @@ def test_salted_join_with_sampled_hot_keys_keeps_every_row(spark):
     lookup = spark.createDataFrame([("hub", 0)] + [(f"k{i}", i + 1) for i in range(300)], "key string, id int")
     want = Counter(tuple(r) for r in facts.join(lookup, "key", "inner").select("key", "v", "id").collect())
     for how, expect in (("inner", want), ("left", None)):
-        got = salted_join(facts, lookup, "key", how, hot_rows=1000, broadcast_rows=10, sample_rows=200)
+        got = salted_join(facts, lookup, "key", how, hot_rows=1000, hot_set_rows=10, sample_rows=200)
         rows = Counter(tuple(r) for r in got.select("key", "v", "id").collect())
         if expect is not None:
             assert rows == expect
@@ -87,3 +88,30 @@ def test_left_lookup_keeps_unknown_rows(spark):
     for rows in (10**9, 0):
         got = Counter(tuple(r) for r in resolve(facts, "k", block, "id", how="left", broadcast_rows=rows).collect())
         assert got == Counter([("a", 0), ("a", 0), ("b", 1), ("z", None)])
+
+
+def test_salted_link_lookup_on_the_dumps_matches_broadcast(spark, data_dir, capsys):
+    from rdfloom import vocab
+    from rdfloom.plans import edges as E
+    from rdfloom.plans.nodes import page_nodes
+    from rdfloom.sources.dumps import load_dumps
+
+    dumps = load_dumps(spark, os.path.join(data_dir, "sf0.001"), vocab.DUMPS)
+    pages = page_nodes(dumps[vocab.WIKIPEDIA_LINKS], dumps[vocab.LABELS])
+    pairs = E.link_candidates(dumps[vocab.PAGE_LINKS]).pairs
+
+    def ids(**kw):
+        start = resolve(pairs, "start_dbpedia", pages, "start", **kw)
+        return resolve(start, "end_dbpedia", pages, "end", **kw).select("start", "end")
+
+    def rows(df):
+        return Counter(tuple(r) for r in df.collect())
+
+    broadcast = rows(ids())
+    # A tiny hot bound salts every key with more than a few links, on both ends.
+    salted = ids(broadcast_rows=0, hot_rows=3)
+    capsys.readouterr()
+    salted.explain()
+    assert "_salt" in capsys.readouterr().out
+    assert rows(salted) == broadcast
+    assert sum(broadcast.values()) > 0
