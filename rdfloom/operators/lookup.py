@@ -24,7 +24,6 @@ skew-join splitting.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -91,7 +90,9 @@ def salted_join(
 ) -> DataFrame:
     """Shuffle join of ``facts`` with ``lookup`` on ``column``, hot keys split by salting."""
     ensure_checkpoint_dir(facts.sparkSession)
-    facts = facts.persist(StorageLevel.MEMORY_AND_DISK)
+    # The sampled count reads the fact side once more rather than caching it:
+    # a cached copy would outlive this join and stand in for the same rows in
+    # other queries of the session.
     hot = hot_keys(facts, column, hot_rows, sample_rows=sample_rows).checkpoint(eager=True)
     n_hot = hot.count()
     if n_hot == 0 or n_hot > hot_set_rows:
