@@ -1,32 +1,33 @@
-"""Dense, deterministic node ids computed without a global sort on one task.
+"""Dense, deterministic row numbers computed without a global sort on one task.
 
-``assign_ids`` numbers the distinct keys of a table 0..n-1 in byte order of the
-key (plus an offset):
+``number_rows`` numbers the rows of a table 0..n-1 (plus an offset) in the order
+of the given columns:
 
-1. range-partition on the key and sort within each partition, so partition k
-   holds a contiguous, ordered run of keys;
+1. range-partition on those columns and sort within each partition, so
+   partition k holds a contiguous, ordered run of rows;
 2. tag each row with its partition and its position in the partition
    (``monotonically_increasing_id`` keeps the partition index in the upper 31
    bits and the position in the lower 33);
 3. freeze the tagged table as Parquet in the session's shared checkpoint
    folder: range bounds come from sampling, so a second evaluation could draw
    other bounds, and the numbered table must be the same every time it is read.
-   Parquet also lets each later lookup read only the key and id columns;
-4. count the rows of each partition (one row per partition, so this tiny table
-   is the only thing brought to the driver) and turn the counts into starting
-   offsets, applied as a literal array indexed by partition.
+   Parquet also lets each later lookup read only the columns it needs;
+4. count the rows of each partition, turn the counts into starting offsets and
+   join them back. That table has one row per partition, so it is broadcast.
 
-The result does not depend on input order or partitioning.
+``assign_ids`` does this for the distinct keys of a node table. The result does
+not depend on input order or partitioning.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rdfloom.session import scratch_dir
+from rdfloom.session import freeze
 
 _POSITION_BITS = 33
 
@@ -57,6 +58,40 @@ class NodeBlock:
         )
 
 
+def number_rows(
+    df: DataFrame,
+    order_by: Sequence[Column | str],
+    *,
+    offset: int = 0,
+    id_col: str = "id",
+    partitions: int | None = None,
+) -> tuple[DataFrame, int]:
+    """``df`` plus ``id_col``, its rows numbered from ``offset`` in ``order_by`` order, and its row count.
+
+    Rows that tie on every ``order_by`` column are numbered in an arbitrary
+    but fixed order, and share one partition: add a column that tells them apart
+    where very many rows may tie.
+    """
+    ranged = df.repartitionByRange(partitions, *order_by) if partitions else df.repartitionByRange(*order_by)
+    frozen = freeze(
+        ranged.sortWithinPartitions(*order_by).withColumn("_pos", F.monotonically_increasing_id()), "ids"
+    )
+    part = F.shiftright(F.col("_pos"), _POSITION_BITS)
+    counts = frozen.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = freeze(
+        counts.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start")), "id-starts"
+    )
+    position = F.col("_pos").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
+    numbered = (
+        frozen.withColumn("_part", part)
+        .join(F.broadcast(starts), "_part")
+        .withColumn(id_col, F.col("_start") + position + F.lit(offset))
+        .drop("_part", "_start", "_pos")
+    )
+    return numbered, frozen.count()
+
+
 def assign_ids(
     df: DataFrame,
     key: str,
@@ -69,30 +104,5 @@ def assign_ids(
 
     ``key`` must be unique and non-null in ``df``. Other columns ride along.
     """
-    spark = df.sparkSession
-    ranged = (
-        df.repartitionByRange(partitions, key) if partitions else df.repartitionByRange(key)
-    ).sortWithinPartitions(key)
-    tagged = ranged.withColumn("_pos", F.monotonically_increasing_id())
-    table = scratch_dir(spark, "ids")
-    tagged.write.parquet(table)
-    frozen = spark.read.parquet(table)
-
-    part = F.shiftright(F.col("_pos"), _POSITION_BITS)
-    counts = frozen.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("n")).collect()
-    starts: dict[int, int] = {}
-    running = offset
-    for row in sorted(counts, key=lambda r: r["_part"]):
-        starts[row["_part"]] = running
-        running += row["n"]
-    total = running - offset
-
-    if starts:
-        size = max(starts) + 1
-        table = [starts.get(i, 0) for i in range(size)]
-        start = F.element_at(F.lit(table).cast("array<bigint>"), (part + 1).cast("int"))
-    else:
-        start = F.lit(None).cast("bigint")
-    position = F.col("_pos").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
-    numbered = frozen.withColumn(id_col, (start + position).cast("bigint")).drop("_pos")
-    return NodeBlock(frame=numbered, key=key, id_col=id_col, first_id=offset, count=total)
+    frame, count = number_rows(df, [key], offset=offset, id_col=id_col, partitions=partitions)
+    return NodeBlock(frame=frame, key=key, id_col=id_col, first_id=offset, count=count)

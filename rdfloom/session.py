@@ -11,7 +11,10 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# Folders this process made in the checkpoint folder, for ``release_scratch``.
+_MADE: list[str] = []
 
 
 def _named_checkpoint_dir(spark: SparkSession) -> str | None:
@@ -46,7 +49,30 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A fresh, not yet existing folder for one run's output, inside the shared checkpoint folder."""
     base = ensure_checkpoint_dir(spark).rstrip("/")
-    return f"{base}/{name}-{uuid.uuid4().hex}"
+    _MADE.append(f"{base}/{name}-{uuid.uuid4().hex}")
+    return _MADE[-1]
+
+
+def freeze(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet in the shared checkpoint folder and read back.
+
+    Cuts the lineage like a checkpoint, survives lost executors, and lets each
+    later reader load only the columns it needs.
+    """
+    path = scratch_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def release_scratch(spark: SparkSession) -> None:
+    """Delete the intermediate tables and job output this process put in the checkpoint folder.
+
+    Call it when no DataFrame returned so far is needed any more.
+    """
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    while _MADE:
+        path = jvm.org.apache.hadoop.fs.Path(_MADE.pop())
+        path.getFileSystem(conf).delete(path, True)
 
 
 def build_session(app_name: str = "rdfloom", master: str | None = None) -> SparkSession:
