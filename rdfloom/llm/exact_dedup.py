@@ -75,7 +75,8 @@ def exact_groups(
         )
         split = freeze(
             todo.select(*carried, "part", "rest", digit)
-            .join(shared, ["part", "digit"], "left")
+            # The shared pairs grow with the input, so they are merged and never broadcast.
+            .join(shared.hint("merge"), ["part", "digit"], "left")
             .select(
                 *carried,
                 F.col("next").alias("part"),
