@@ -28,7 +28,7 @@ SHARE = 1.5
 WEIGHTS = (3, 1, 2)
 MAX_COPIES = 2
 SEED = 7
-_WORD = r"[^\x20\x09-\x0D]+"
+_WHITE = " \t\n\x0b\x0c\r"
 _STEPS = 60
 _CLOSE = 1e-7
 
@@ -175,7 +175,9 @@ def mix_sources(
     nothing. Repeated rows are dealt with one by one. An empty table gives an empty result. Other
     columns of ``docs`` are ignored.
     """
-    size = F.coalesce(F.regexp_count(F.col(text).cast("string"), F.lit(_WORD)), F.lit(0)).cast("long")
+    # Split, not matched one by one: that takes time in the square of a text's length.
+    body = F.btrim(F.coalesce(F.col(text).cast("string"), F.lit("")), F.lit(_WHITE))
+    size = F.when(body == "", 0).otherwise(F.size(F.split(body, r"[\x20\x09-\x0D]+"))).cast("long")
     # The prefix keeps the code point order and puts null last, under a name no source has.
     named = F.coalesce(F.concat(F.lit("0"), F.col(source).cast("string")), F.lit("1"))
     rows = docs.select(F.col(key).alias("doc_id"), named.alias("source"), size.alias("size"))

@@ -13,7 +13,7 @@ the radius agree on all bits of at least one mask: no pair can be missed.
 Equal fingerprints are merged first, so copies cost nothing further. Within a bucket
 only one link per fingerprint is kept, not one per pair. A bucket with more than
 ``bucket_limit`` different fingerprints is divided again by masks over the bits it has
-left, which keeps the guarantee; after three divisions only eight bits are left.
+left, which keeps the guarantee, until at most eight bits and so 256 fingerprints are left.
 """
 
 from __future__ import annotations
@@ -113,7 +113,8 @@ def fingerprint_links(prints: DataFrame, radius: int = RADIUS, bucket_limit: int
     while True:
         todo = todo.withColumn("shared", F.col("fingerprint").bitwiseAND(F.col("mask")))
         sizes = todo.groupBy("mask", "shared").agg(F.count(F.lit(1)).alias("n"))
-        full = freeze(sizes.where(F.col("n") > bucket_limit).select("mask", "shared"), "full-buckets")
+        too_full = (F.col("n") > bucket_limit) & (F.bit_count("mask") < 56)
+        full = freeze(sizes.where(too_full).select("mask", "shared"), "full-buckets")
         split = [r["mask"] for r in full.select("mask").distinct().collect()]  # a few masks, not their buckets
         fitting = todo.join(full, ["mask", "shared"], "left_anti") if split else todo
         buckets = fitting.groupBy("mask", "shared").agg(F.collect_list("fingerprint").alias("members"))
