@@ -2,14 +2,13 @@
 
 from rdfloom.functions.rows import tsv_field, tsv_line
 from rdfloom.functions.titles import category_title, class_title, form_decode
-from rdfloom.functions.triples import TRIPLE_PATTERN, is_triple, unparsed_reason
+from rdfloom.functions.triples import TRIPLE_PATTERN, unparsed_reason
 
 __all__ = [
     "TRIPLE_PATTERN",
     "category_title",
     "class_title",
     "form_decode",
-    "is_triple",
     "tsv_field",
     "tsv_line",
     "unparsed_reason",

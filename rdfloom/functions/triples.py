@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 TRIPLE_PATTERN = (
     r"(?s)^\s*<([^>\s]+)>\s+<([^>\s]+)>\s+"
     r'(?:<([^>\s]+)>|"(.*)"(?:@([A-Za-z0-9-]+)|\^\^<([^>\s]+)>)?)'
-    r"\s*\.\s*$"
+    r"\s*\.\s*\z"
 )
 
 # A character no parsed line starts with: a triple starts with white space or '<'.
@@ -64,11 +64,6 @@ TRIPLE_INLINE_SQL = (
 )
 
 
-def is_triple(value: Column) -> Column:
-    """True when the line parses as a triple."""
-    return value.rlike(TRIPLE_PATTERN)
-
-
 def unparsed_reason(value: Column) -> Column:
     """Coarse reason a line does not parse: blank, comment or malformed."""
     return (

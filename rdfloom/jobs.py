@@ -245,7 +245,9 @@ def page_nodes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def category_nodes(spark: SparkSession, folder: str) -> DataFrame:
-    return _blocks(spark, folder)[2].frame
+    dumps = _dumps(spark, folder, vocab.WIKIPEDIA_LINKS, vocab.LABELS, vocab.ARTICLE_CATEGORIES)
+    pages = N.page_nodes(dumps[vocab.WIKIPEDIA_LINKS], dumps[vocab.LABELS])
+    return N.category_nodes(dumps[vocab.ARTICLE_CATEGORIES], offset=pages.next_id).frame
 
 
 def ontology_nodes(spark: SparkSession, folder: str) -> DataFrame:
@@ -414,11 +416,9 @@ def import_graph(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_graph_tsv(spark: SparkSession, folder: str) -> DataFrame:
-    """Page nodes written as a TSV directory (twice, the second replacing the first), read back as lines."""
+    """Page nodes written as a TSV directory, read back as lines."""
     out = scratch_dir(spark, "pagenodes")
-    nodes = page_nodes(spark, folder)
-    write_tsv(nodes, out, vocab.PAGE_NODES_HEADER, vocab.PAGE_NODE_COLUMNS)
-    write_tsv(nodes, out, vocab.PAGE_NODES_HEADER, vocab.PAGE_NODE_COLUMNS)
+    write_tsv(page_nodes(spark, folder), out, vocab.PAGE_NODES_HEADER, vocab.PAGE_NODE_COLUMNS)
     return spark.read.text(out).select(F.col("value").alias("line"))
 
 
@@ -463,7 +463,7 @@ def export_graph(spark: SparkSession, graph_dir: str, export_dir: str) -> DataFr
 def stream_parse_triples(spark: SparkSession, folder: str) -> DataFrame:
     """Parse the link dump as a stream into a Parquet sink; returns the committed triples."""
     run = scratch_dir(spark, "stream-triples")
-    lines = S.read_line_stream(spark, locate_dump(folder, vocab.PAGE_LINKS))
+    lines = S.read_line_stream(spark, locate_dump(spark, folder, vocab.PAGE_LINKS))
     query = S.start_triple_stream(lines, f"{run}/out", f"{run}/checkpoint")
     S.run_until_caught_up(query)
     return S.read_stream_output(spark, f"{run}/out", S.TRIPLE_SCHEMA)
@@ -474,7 +474,7 @@ def stream_page_rels(spark: SparkSession, folder: str) -> DataFrame:
     run = scratch_dir(spark, "stream-rels")
     dumps = _dumps(spark, folder, vocab.WIKIPEDIA_LINKS, vocab.LABELS)
     pages = N.page_nodes(dumps[vocab.WIKIPEDIA_LINKS], dumps[vocab.LABELS])
-    lines = S.read_line_stream(spark, locate_dump(folder, vocab.PAGE_LINKS))
+    lines = S.read_line_stream(spark, locate_dump(spark, folder, vocab.PAGE_LINKS))
     query = S.start_page_rels_stream(lines, pages, f"{run}/out", f"{run}/checkpoint")
     S.run_until_caught_up(query)
     return S.read_stream_output(spark, f"{run}/out", S.REL_SCHEMA)

@@ -1,25 +1,9 @@
 """Resolving IRIs to node ids.
 
-Every edge end is resolved by an equi-join on the exact IRI text against a
-node dictionary. The dictionary's row count is known exactly from id
-assignment, so it is broadcast only when that count is under a bound.
-
-Beyond the bound the join shuffles both sides, and one key may carry a large
-share of all rows (a hub page that everything links to). Such keys are found
-first, from per-key counts of a sample of the rows (a key at the bound has
-about a thousand sampled rows, so the count shuffles a small fraction of what
-an exact count would), and split: their fact rows
-are spread over several salt values by a hash of the row and of the input
-partition it sits in, and their dictionary rows are repeated once per salt,
-so no task receives more than about ``hot_rows`` rows of one key. The input
-partition is part of the hash so that many identical copies of one line
-spread too; it is the same when a lost partition is recomputed, so a retried
-task sends every row to the salt it went to before. Which keys are salted
-only balances the work; the joined rows are the same either way. The hot set
-is checkpointed so both sides of the join see the same one. The hot keys number at most
-``rows / hot_rows``; that set is broadcast only after its size is checked,
-and otherwise the plain shuffle join is left to adaptive execution's
-skew-join splitting.
+Every edge end is resolved by one equi-join on the exact IRI text against a node
+dictionary. Spark picks the way by size in bytes: a small dictionary is broadcast,
+any other is merged after a shuffle, and adaptive execution splits the partition of
+a page that a large share of all lines link to. The fact side is read once.
 """
 
 from __future__ import annotations
@@ -28,102 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rdfloom.operators.ids import NodeBlock
-from rdfloom.session import ensure_checkpoint_dir
-
-# Dictionaries up to this many rows are broadcast; a page dictionary row is an
-# IRI and a long, so this keeps a broadcast to some tens of megabytes.
-DEFAULT_BROADCAST_ROWS = 200_000
-
-# A key with more fact rows than this is split across several join tasks.
-DEFAULT_HOT_ROWS = 1_000_000
-
-# A hot set up to this many keys is broadcast to mark the rows to salt; it holds
-# at most rows / hot_rows keys, and past this bound adaptive skew-join splitting
-# takes over.
-DEFAULT_HOT_SET_ROWS = 200_000
-
-# Hot keys are counted on a sample in which a key at the bound expects this many rows.
-DEFAULT_SAMPLE_ROWS = 1_000
-
-_SALT = "_salt"
-_SALTS = "_salts"
-
-
-def hot_keys(
-    facts: DataFrame, column: str, hot_rows: int, *, sample_rows: int = DEFAULT_SAMPLE_ROWS
-) -> DataFrame:
-    """``column, _salts``: keys with more than about ``hot_rows`` rows and how many ways to split each.
-
-    Rows are counted on a sample of ``sample_rows / hot_rows`` of ``facts``
-    (all of it when that is 1 or more) and scaled back up.
-    """
-    fraction = sample_rows / hot_rows
-    sampled = facts if fraction >= 1 else facts.sample(fraction=fraction, seed=7)
-    scale = 1.0 if fraction >= 1 else 1.0 / fraction
-    counts = sampled.groupBy(column).agg((F.count(F.lit(1)) * F.lit(scale)).alias("_rows"))
-    return counts.where(F.col("_rows") > F.lit(hot_rows)).select(
-        column, F.ceil(F.col("_rows") / F.lit(hot_rows)).cast("int").alias(_SALTS)
-    )
-
-
-def salt_rows(facts: DataFrame, hot: DataFrame, column: str) -> DataFrame:
-    """``facts`` plus ``_salt``: 0 for cold keys, a value below the key's ``_salts`` for hot ones."""
-    row_hash = F.xxhash64(*[F.col(c) for c in facts.columns], F.spark_partition_id())
-    return facts.join(hot, on=column, how="left").select(
-        *facts.columns,
-        F.when(F.col(_SALTS).isNull(), F.lit(0))
-        .otherwise(F.pmod(row_hash, F.col(_SALTS)))
-        .cast("int")
-        .alias(_SALT),
-    )
-
-
-def salted_join(
-    facts: DataFrame,
-    lookup: DataFrame,
-    column: str,
-    how: str,
-    *,
-    hot_rows: int = DEFAULT_HOT_ROWS,
-    hot_set_rows: int = DEFAULT_HOT_SET_ROWS,
-    sample_rows: int = DEFAULT_SAMPLE_ROWS,
-) -> DataFrame:
-    """Shuffle join of ``facts`` with ``lookup`` on ``column``, hot keys split by salting."""
-    ensure_checkpoint_dir(facts.sparkSession)
-    # The sampled count reads the fact side once more rather than caching it:
-    # a cached copy would outlive this join and stand in for the same rows in
-    # other queries of the session.
-    hot = hot_keys(facts, column, hot_rows, sample_rows=sample_rows).checkpoint(eager=True)
-    n_hot = hot.count()
-    if n_hot == 0 or n_hot > hot_set_rows:
-        return facts.join(lookup, on=column, how=how)
-    marks = F.broadcast(hot)
-    salted_facts = salt_rows(facts, marks, column)
-    salts = F.when(F.col(_SALTS).isNull(), F.array(F.lit(0))).otherwise(
-        F.sequence(F.lit(0), F.col(_SALTS) - 1)
-    )
-    salted_lookup = lookup.join(marks, on=column, how="left").select(
-        *lookup.columns, F.explode(salts).alias(_SALT)
-    )
-    return salted_facts.join(salted_lookup, on=[column, _SALT], how=how).drop(_SALT)
-
-
-def _join(
-    facts: DataFrame,
-    lookup: DataFrame,
-    column: str,
-    block: NodeBlock,
-    how: str,
-    broadcast_rows: int,
-    hot_rows: int,
-) -> DataFrame:
-    if block.count <= broadcast_rows:
-        return facts.join(F.broadcast(lookup), on=column, how=how)
-    if facts.isStreaming:
-        # A stream cannot be counted ahead of the join: each micro-batch joins
-        # the fixed dictionary with a plain shuffle join.
-        return facts.join(lookup, on=column, how=how)
-    return salted_join(facts, lookup, column, how, hot_rows=hot_rows)
 
 
 def resolve(
@@ -134,8 +22,6 @@ def resolve(
     *,
     carry: dict[str, str] | None = None,
     how: str = "inner",
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-    hot_rows: int = DEFAULT_HOT_ROWS,
 ) -> DataFrame:
     """Add ``id_name``, the id of ``facts[column]`` in ``block``.
 
@@ -148,30 +34,4 @@ def resolve(
         F.col(block.id_col).alias(id_name),
         *[F.col(src).alias(dst) for src, dst in (carry or {}).items()],
     )
-    return _join(facts, lookup, column, block, how, broadcast_rows, hot_rows)
-
-
-def keep_known(
-    facts: DataFrame,
-    column: str,
-    block: NodeBlock,
-    *,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-    hot_rows: int = DEFAULT_HOT_ROWS,
-) -> DataFrame:
-    """Rows of ``facts`` whose ``column`` is a key of ``block``."""
-    keys = block.frame.select(F.col(block.key).alias(column))
-    return _join(facts, keys, column, block, "left_semi", broadcast_rows, hot_rows)
-
-
-def drop_known(
-    facts: DataFrame,
-    column: str,
-    block: NodeBlock,
-    *,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-    hot_rows: int = DEFAULT_HOT_ROWS,
-) -> DataFrame:
-    """Rows of ``facts`` whose ``column`` is not a key of ``block``."""
-    keys = block.frame.select(F.col(block.key).alias(column))
-    return _join(facts, keys, column, block, "left_anti", broadcast_rows, hot_rows)
+    return facts.join(lookup, on=column, how=how)

@@ -21,23 +21,6 @@ from rdfloom.functions.triples import (
 TRIPLE_COLUMNS = ("subject", "predicate", "object", "is_literal", "lang", "datatype")
 
 
-def spread_lines(lines: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread lines over at least ``min_partitions`` tasks (default: the session's parallelism).
-
-    A large dump scans in many splits and is returned as it is. A dump that
-    scans in fewer splits (one file with one row group) is hash-partitioned on
-    each row's position in its split: unique per row, so repeated lines do not
-    gather in one task, and fixed by the file layout, so a retried task sees the
-    same rows. Streams are returned as they are.
-    """
-    if lines.isStreaming:
-        return lines
-    wanted = min_partitions or lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() >= wanted:
-        return lines
-    return lines.repartition(wanted, F.monotonically_increasing_id())
-
-
 def parse_triples(lines: DataFrame) -> DataFrame:
     """Parse each ``value`` line into ``subject, predicate, object, is_literal, lang, datatype``.
 
@@ -47,7 +30,6 @@ def parse_triples(lines: DataFrame) -> DataFrame:
     the optimizer from copying the regex into a filter.
     """
     keep = [c for c in lines.columns if c != "value"]
-    lines = spread_lines(lines)
     rewritten = lines.select(*keep, "value", rewrite_line(F.col("value")).alias("_rw"))
     fielded = rewritten.selectExpr(*keep, f"{FIELDS_SQL} AS _f")
     return fielded.selectExpr(*keep, TRIPLE_INLINE_SQL)

@@ -13,9 +13,8 @@ planned and optimised by Spark as one job per output.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from rdfloom import vocab
@@ -128,18 +127,12 @@ def table_dir(out_dir: str, table: str) -> str:
     return f"{out_dir.rstrip('/')}/{vocab.GRAPH_TABLES[table][0]}"
 
 
-def _kept(edges: DataFrame) -> DataFrame:
-    """Edges persisted, so the written table and the returned rows come from one computation."""
-    return edges.persist(StorageLevel.MEMORY_AND_DISK)
-
-
 def import_pages(dumps: Dumps, out_dir: str) -> PageImport:
     """Build and write page nodes and HAS_LINK relationships; the page block is kept for later blocks.
 
-    The returned edges are persisted (memory and disk); unpersist them when done.
+    The returned edges are not cached: they are resolved again when a caller reads them.
     """
     result = build_pages(dumps)
-    result = replace(result, links=_kept(result.links))
     _write("page_nodes", result.pages.frame.select(*vocab.PAGE_NODE_COLUMNS), out_dir)
     _write("page_rels", E.rels(result.links), out_dir)
     return result
@@ -148,7 +141,6 @@ def import_pages(dumps: Dumps, out_dir: str) -> PageImport:
 def import_categories(dumps: Dumps, pages: NodeBlock, out_dir: str) -> CategoryImport:
     """Build and write category nodes and HAS_CATEGORY relationships; ``next_id`` passes the offset on."""
     result = build_categories(dumps, pages)
-    result = replace(result, memberships=_kept(result.memberships), hierarchy=_kept(result.hierarchy))
     _write("category_nodes", result.categories.frame.select(*vocab.BLOCK_NODE_COLUMNS), out_dir)
     _write("category_rels", E.rels(result.edges), out_dir)
     return result
@@ -157,7 +149,6 @@ def import_categories(dumps: Dumps, pages: NodeBlock, out_dir: str) -> CategoryI
 def import_ontology(dumps: Dumps, pages: NodeBlock, offset: int, out_dir: str) -> OntologyImport:
     """Build and write class nodes and HAS_ONTOLOGY relationships, ids from ``offset``."""
     result = build_ontology(dumps, pages, offset)
-    result = replace(result, types=_kept(result.types))
     _write("ontology_nodes", result.classes.frame.select(*vocab.BLOCK_NODE_COLUMNS), out_dir)
     _write("ontology_rels", E.rels(result.types), out_dir)
     return result

@@ -8,7 +8,6 @@ with one row per line, nothing trimmed or dropped.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
@@ -28,17 +27,27 @@ def read_dump(spark: SparkSession, path: str) -> DataFrame:
     """
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.parquet(path).select(F.col("value").cast("string"))
-    return spark.read.text(path)
+    return spark.read.option("lineSep", "\n").text(path)
 
 
-def locate_dump(folder: str, name: str) -> str:
-    """Find the file or folder holding dump ``name`` in ``folder``."""
+def _on_storage(spark: SparkSession, path: str):
+    """The file system that holds ``path``, local or shared, and the path as it names it."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    files, found = _on_storage(spark, path)
+    return files.exists(found) and files.getFileStatus(found).isFile()
+
+
+def locate_dump(spark: SparkSession, folder: str, name: str) -> str:
+    """Find the file or folder holding dump ``name`` in ``folder``, on any storage Spark reads."""
     for suffix in _SUFFIXES:
-        candidate = os.path.join(folder, name + suffix)
-        if os.path.exists(candidate):
+        candidate = f"{folder.rstrip('/')}/{name}{suffix}"
+        files, found = _on_storage(spark, candidate)
+        if files.exists(found):
             return candidate
-    if "://" in folder:
-        return f"{folder.rstrip('/')}/{name}.parquet"
     raise FileNotFoundError(f"no dump named {name} in {folder}")
 
 
@@ -70,7 +79,7 @@ def load_dumps(
     spark: SparkSession, folder: str, names: Iterable[str] = vocab.DUMPS
 ) -> Dumps:
     """Load the named dumps from ``folder``, each found by its table name."""
-    return Dumps({n: read_dump(spark, locate_dump(folder, n)) for n in names})
+    return Dumps({n: read_dump(spark, locate_dump(spark, folder, n)) for n in names})
 
 
 def scan_dump_lines(dumps: Dumps, names: Iterable[str] | None = None) -> DataFrame:

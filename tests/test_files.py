@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import bz2
 import glob
 import os
 
+import pytest
 from conftest import GOLDEN_DUMPS, write_dumps
 
 from rdfloom import vocab
@@ -77,3 +79,11 @@ def test_merged_export_has_six_header_first_files(spark, golden_dir, scratch):
         assert len(lines) == tables[table].count() + 1
     assert returned.where("is_header").count() == 6
     assert returned.count() == sum(t.count() for t in tables.values()) + 6
+
+
+@pytest.mark.parametrize("suffix", [".nt", ".nt.bz2"])
+def test_text_dumps_are_found_by_address_and_keep_their_lines(spark, tmp_path, suffix):
+    text = b'<http://a/s> <http://a/p> "y" .\r\n# end\n'
+    (tmp_path / f"labels_en{suffix}").write_bytes(bz2.compress(text) if suffix.endswith("bz2") else text)
+    dumps = load_dumps(spark, f"file://{tmp_path}", ["labels_en"])
+    assert [r.value for r in dumps["labels_en"].collect()] == ['<http://a/s> <http://a/p> "y" .\r', "# end"]

@@ -5,13 +5,26 @@ from __future__ import annotations
 import os
 from collections import Counter
 
-from pyspark.sql import functions as F
+import pytest
 
+from rdfloom import vocab
 from rdfloom.operators.ids import assign_ids
-from rdfloom.operators.lookup import drop_known, hot_keys, keep_known, resolve, salt_rows, salted_join
+from rdfloom.operators.lookup import resolve
+from rdfloom.plans import edges as E
+from rdfloom.plans.nodes import page_nodes
+from rdfloom.sources.dumps import load_dumps
 
 
-def test_shuffle_and_broadcast_lookups_agree_with_a_hot_key(spark):
+@pytest.fixture(params=["10m", "-1"])
+def threshold(request, spark):
+    """Dictionaries below this size are broadcast; -1 shuffles them all."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", request.param)
+    yield request.param
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_lookup_with_a_hot_key(spark, threshold):
     pages = [f"p{i:04d}" for i in range(300)]
     block = assign_ids(spark.createDataFrame([(p,) for p in pages], "dbpedia string"), "dbpedia")
     # One target takes a third of all links, as a hub page would.
@@ -19,99 +32,24 @@ def test_shuffle_and_broadcast_lookups_agree_with_a_hot_key(spark):
     links += [(pages[i % 300], pages[(i * 7) % 300]) for i in range(6000)]
     links += [("red_link", "p0001"), ("p0002", "missing")]
     facts = spark.createDataFrame(links, "source string, target string")
-
-    def edges(rows, hot):
-        with_start = resolve(facts, "source", block, "start", broadcast_rows=rows, hot_rows=hot)
-        both = resolve(with_start, "target", block, "end", broadcast_rows=rows, hot_rows=hot)
-        return Counter(tuple(r) for r in both.select("start", "end").collect())
-
+    both = resolve(resolve(facts, "source", block, "start"), "target", block, "end")
     ids = {p: i for i, p in enumerate(pages)}
     want = Counter((ids[s], ids[t]) for s, t in links if s in ids and t in ids)
-    assert edges(10**9, 10**9) == want
-    assert edges(0, 10**9) == want
-    # The hot target is split six ways; every other key stays whole.
-    assert edges(0, 500) == want
-    assert keep_known(facts, "target", block, broadcast_rows=0, hot_rows=500).count() == len(links) - 1
-    assert drop_known(facts, "source", block, broadcast_rows=0, hot_rows=500).count() == 1
-
-
-def test_hot_keys_are_counted_before_the_join(spark):
-    rows = [("hot", i) for i in range(2500)] + [("cold", i) for i in range(10)]
-    facts = spark.createDataFrame(rows, "k string, v int")
-    hot = {r["k"]: r["_salts"] for r in hot_keys(facts, "k", 1000).collect()}
-    assert hot == {"hot": 3}
-
-
-def test_copies_of_one_line_spread_over_salts(spark):
-    # Many identical copies of one line: a row hash alone would send them all to one salt.
-    facts = spark.createDataFrame([("a", "p0007")] * 3000 + [("b", "p0001")], "source string, target string")
-    facts = facts.repartition(6)
-    hot = hot_keys(facts, "target", 500)
-    salted = salt_rows(facts, F.broadcast(hot), "target")
-    counts = salted.where("target = 'p0007'").groupBy("_salt").agg(F.count(F.lit(1)).alias("n"))
-    per_salt = {r["_salt"]: r["n"] for r in counts.collect()}
-    assert sum(per_salt.values()) == 3000
-    assert len(per_salt) > 1
-    assert all(0 <= s < 6 for s in per_salt)
-    assert salted.where("target = 'p0001'").select("_salt").collect()[0][0] == 0
+    assert Counter(tuple(r) for r in both.select("start", "end").collect()) == want
 
 
-def test_hot_keys_from_a_sample(spark):
-    rows = [("hot", i) for i in range(40_000)] + [(f"cold{i % 500}", i) for i in range(20_000)]
-    facts = spark.createDataFrame(rows, "k string, v int")
-    # A tenth of the rows is counted; the hot key's estimate lands near 40,000.
-    hot = {r["k"]: r["_salts"] for r in hot_keys(facts, "k", 10_000, sample_rows=1_000).collect()}
-    assert set(hot) == {"hot"}
-    assert 3 <= hot["hot"] <= 5
-
-
-def test_salted_join_with_sampled_hot_keys_keeps_every_row(spark):
-    facts = spark.createDataFrame(
-        [("hub", i) for i in range(4000)] + [(f"k{i % 300}", i) for i in range(3000)] + [("gone", 1)] * 3,
-        "key string, v int",
-    ).repartition(4)
-    lookup = spark.createDataFrame([("hub", 0)] + [(f"k{i}", i + 1) for i in range(300)], "key string, id int")
-    want = Counter(tuple(r) for r in facts.join(lookup, "key", "inner").select("key", "v", "id").collect())
-    for how, expect in (("inner", want), ("left", None)):
-        got = salted_join(facts, lookup, "key", how, hot_rows=1000, hot_set_rows=10, sample_rows=200)
-        rows = Counter(tuple(r) for r in got.select("key", "v", "id").collect())
-        if expect is not None:
-            assert rows == expect
-        else:
-            assert sum(rows.values()) == facts.count()
-            assert rows[("gone", 1, None)] == 3
-
-
-def test_left_lookup_keeps_unknown_rows(spark):
+def test_left_lookup_keeps_unknown_rows(spark, threshold):
     block = assign_ids(spark.createDataFrame([("a",), ("b",)], "dbpedia string"), "dbpedia")
     facts = spark.createDataFrame([("a",), ("z",), ("b",), ("a",)], "k string")
-    for rows in (10**9, 0):
-        got = Counter(tuple(r) for r in resolve(facts, "k", block, "id", how="left", broadcast_rows=rows).collect())
-        assert got == Counter([("a", 0), ("a", 0), ("b", 1), ("z", None)])
+    got = Counter(tuple(r) for r in resolve(facts, "k", block, "id", how="left").collect())
+    assert got == Counter([("a", 0), ("a", 0), ("b", 1), ("z", None)])
 
 
-def test_salted_link_lookup_on_the_dumps_matches_broadcast(spark, data_dir, capsys):
-    from rdfloom import vocab
-    from rdfloom.plans import edges as E
-    from rdfloom.plans.nodes import page_nodes
-    from rdfloom.sources.dumps import load_dumps
-
+def test_link_dump_is_parsed_once(spark, data_dir, threshold):
     dumps = load_dumps(spark, os.path.join(data_dir, "sf0.001"), vocab.DUMPS)
     pages = page_nodes(dumps[vocab.WIKIPEDIA_LINKS], dumps[vocab.LABELS])
-    pairs = E.link_candidates(dumps[vocab.PAGE_LINKS]).pairs
-
-    def ids(**kw):
-        start = resolve(pairs, "start_dbpedia", pages, "start", **kw)
-        return resolve(start, "end_dbpedia", pages, "end", **kw).select("start", "end")
-
-    def rows(df):
-        return Counter(tuple(r) for r in df.collect())
-
-    broadcast = rows(ids())
-    # A tiny hot bound salts every key with more than a few links, on both ends.
-    salted = ids(broadcast_rows=0, hot_rows=3)
-    capsys.readouterr()
-    salted.explain()
-    assert "_salt" in capsys.readouterr().out
-    assert rows(salted) == broadcast
-    assert sum(broadcast.values()) > 0
+    edges = E.encode(E.link_candidates(dumps[vocab.PAGE_LINKS]), pages, pages)
+    plan = edges._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("regexp_replace") == 1
+    assert ("SortMergeJoin" in plan) == (threshold == "-1")
+    assert edges.count() > 0

@@ -92,3 +92,9 @@ def test_namespace_exclusion_is_per_dump(spark):
     df = spark.createDataFrame(rows, "dump string, value string")
     kept = Counter(tuple(r) for r in exclude_namespaces(df).collect())
     assert kept == Counter([("labels_en", cat_line), ("instance_types_en", file_line)])
+
+
+def test_other_line_ends_do_not_get_into_the_object(spark):
+    line = '<http://a/s> <http://a/p> "y" .'
+    rows = spark.createDataFrame([(line + end,) for end in ("\r", "\u0085", "\u2028")], "value string")
+    assert [r["object"] for r in parse_triples(rows).collect()] == ["y"]
