@@ -6,8 +6,8 @@ import corpus_pipeline
 
 
 def test_stages_keep_clean_documents_once(spark):
-    words = [f"word{i * i % 211}" for i in range(400)]
-    rows = [(i, " ".join(words[i * 9 : i * 9 + 60]), "en", f"s{i % 2}", 1) for i in range(30)]
+    words = [f"word{i}" for i in range(1800)]
+    rows = [(i, " ".join(words[i * 60 : i * 60 + 60]), "en", f"s{i % 2}", 1) for i in range(30)]
     rows += [(100, rows[3][1].replace(" ", "\n"), "en", "s1", 1), (101, "12345 !!", None, None, 1), (102, None, "en", "s0", 1), (None, "no id", None, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
     left = []
