@@ -9,6 +9,8 @@ return what they read back from it.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,10 +20,12 @@ from rdfloom.operators import extract as X
 from rdfloom.operators import group as G
 from rdfloom.operators import triples as T
 from rdfloom.operators import ids as I
+from rdfloom.plans import analysis as A
 from rdfloom.plans import edges as E
 from rdfloom.plans import graph as P
 from rdfloom.plans import nodes as N
 from rdfloom.plans import reports as R
+from rdfloom.plans.thesaurus import Relation, import_thesaurus as build_thesaurus
 from rdfloom.session import scratch_dir
 from rdfloom.sinks.graph_tsv import format_rows as render_rows
 from rdfloom.sinks.graph_tsv import merge_to_file, write_graph_tsv as write_tsv
@@ -30,6 +34,8 @@ from rdfloom.sources.dumps import scan_dump_lines as scan_lines
 from rdfloom.sources.graph_tsv import PAGE_NODE_SCHEMA, read_graph_tsv as read_tsv
 from rdfloom.streaming import links as S
 
+log = logging.getLogger(__name__)
+
 
 def _dumps(spark: SparkSession, folder: str, *names: str) -> Dumps:
     return load_dumps(spark, folder, names or vocab.DUMPS)
@@ -158,8 +164,8 @@ def category_member_chunks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flatten_members(spark: SparkSession, folder: str) -> DataFrame:
-    groups = G.group_members(_article_pairs(spark, folder), "category", "member", "members", "n_members")
-    return G.flatten_members(groups, "category", "members", "member")
+    """Category members, one row each, from their chunked lists."""
+    return G.flatten_members(category_member_chunks(spark, folder), "category", "members", "member")
 
 
 def class_instance_lists(spark: SparkSession, folder: str) -> DataFrame:
@@ -251,7 +257,9 @@ def category_nodes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ontology_nodes(spark: SparkSession, folder: str) -> DataFrame:
-    return _blocks(spark, folder)[3].frame
+    dumps = _dumps(spark, folder, *_BLOCK_DUMPS)
+    pages = N.page_nodes(dumps[vocab.WIKIPEDIA_LINKS], dumps[vocab.LABELS])
+    return N.ontology_nodes(dumps[vocab.INSTANCE_TYPES], offset=pages.next_id + N.category_keys(dumps[vocab.ARTICLE_CATEGORIES]).count()).frame
 
 
 def _pages(spark: SparkSession, folder: str) -> P.PageImport:
@@ -265,9 +273,11 @@ def _categories(spark: SparkSession, folder: str) -> P.CategoryImport:
 
 
 def _ontology(spark: SparkSession, folder: str) -> tuple[P.OntologyImport, object]:
-    dumps, pages, categories, classes = _blocks(spark, folder)
-    types = E.encode(E.type_candidates(dumps[vocab.INSTANCE_TYPES]), classes, pages)
-    return P.OntologyImport(classes, types), pages
+    dumps = _dumps(spark, folder, *_BLOCK_DUMPS)
+    pages = N.page_nodes(dumps[vocab.WIKIPEDIA_LINKS], dumps[vocab.LABELS])
+    # Only the number of categories matters here, so their table is not built.
+    offset = pages.next_id + N.category_keys(dumps[vocab.ARTICLE_CATEGORIES]).count()
+    return P.build_ontology(dumps, pages, offset), pages
 
 
 def page_rels(spark: SparkSession, folder: str) -> DataFrame:
@@ -457,6 +467,60 @@ def export_graph(spark: SparkSession, graph_dir: str, export_dir: str) -> DataFr
     return out
 
 
+# Analyses
+
+
+def page_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's standing in the link graph."""
+    result = _pages(spark, folder)
+    return A.page_rank(result.pages, result.links)
+
+
+def page_topics(spark: SparkSession, folder: str) -> DataFrame:
+    """The main topics nearest to every page in the category hierarchy."""
+    dumps = _dumps(spark, folder, vocab.WIKIPEDIA_LINKS, vocab.LABELS, vocab.ARTICLE_CATEGORIES, vocab.SKOS_CATEGORIES)
+    pages = N.page_nodes(dumps[vocab.WIKIPEDIA_LINKS], dumps[vocab.LABELS])
+    steps = X.category_pairs(dumps[vocab.ARTICLE_CATEGORIES]).unionByName(X.category_pairs(dumps[vocab.SKOS_CATEGORIES]))
+    return A.page_topics(pages, steps, vocab.TOPICS_ROOT)
+
+
+def infer_page_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """A class for every page without a known one and for held-out pages; logs the share of right held-out ones."""
+    dumps = _dumps(spark, folder, vocab.WIKIPEDIA_LINKS, vocab.LABELS, vocab.ARTICLE_CATEGORIES, vocab.INSTANCE_TYPES)
+    pages = N.page_nodes(dumps[vocab.WIKIPEDIA_LINKS], dumps[vocab.LABELS])
+    types = X.type_pairs(dumps[vocab.INSTANCE_TYPES])
+    predicted, right = A.infer_page_classes(
+        pages, X.category_pairs(dumps[vocab.ARTICLE_CATEGORIES]), types, namespace=vocab.ONTOLOGY_NAMESPACE
+    )
+    log.warning("Share of held-out pages whose class was inferred rightly: %s", "none held out" if right is None else f"{right:.3f}")
+    return predicted
+
+
+def export_search_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """One JSON line per page for a search index, written to a fresh folder; returns the documents."""
+    dumps = _dumps(
+        spark, folder, vocab.WIKIPEDIA_LINKS, vocab.LABELS, vocab.PAGE_LINKS, vocab.ARTICLE_CATEGORIES, vocab.INSTANCE_TYPES
+    )
+    built = P.build_pages(dumps)
+    documents = A.search_documents(
+        built.pages,
+        X.page_labels(dumps[vocab.LABELS]),
+        built.links,
+        X.category_pairs(dumps[vocab.ARTICLE_CATEGORIES]),
+        X.type_pairs(dumps[vocab.INSTANCE_TYPES]),
+    )
+    out = scratch_dir(spark, "search-documents")
+    documents.write.option("ignoreNullFields", "false").json(out)
+    return spark.read.schema(documents.schema).json(out)
+
+
+def import_thesaurus(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole category thesaurus as a graph of its own, written to a fresh folder; returns its relationships."""
+    relations = {vocab.BROADER: Relation(vocab.HAS_CATEGORY, inverse=True), vocab.RELATED: Relation(vocab.HAS_RELATED)}
+    lines = _dumps(spark, folder, vocab.SKOS_CATEGORIES)[vocab.SKOS_CATEGORIES]
+    return build_thesaurus(lines, scratch_dir(spark, "thesaurus"), title_predicate=vocab.PREFERRED_LABEL, relations=relations)
+
+
 # Streams
 
 

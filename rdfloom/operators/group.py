@@ -2,15 +2,16 @@
 
 All of them aggregate partially on the map side first, so a key with very many
 rows (a hub page, a category holding most persons) reaches the final
-aggregation as one partial row per map task.
+aggregation as one partial row per map task. For whole lists that row holds all of
+the task's values; ``member_chunks`` keeps lists bounded.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rdfloom.session import ensure_checkpoint_dir
+from rdfloom.operators.ids import number_rows
 
 
 def merge_page_attributes(attrs: DataFrame) -> DataFrame:
@@ -69,33 +70,18 @@ def member_chunks(
 ) -> DataFrame:
     """``key, chunk, list_name``: each key's members in byte order, in lists of at most ``chunk_rows``.
 
-    The bounded form of ``group_members``: pairs are range-partitioned on
-    (key, member, input partition), so a key with a very large share of all
-    pairs spans several partitions and no task assembles its whole list; the
-    input partition splits a run of identical copies of one pair the same way. Each row is tagged with its
-    partition and position; positions are cut into runs of ``chunk_rows``, and a
-    chunk is one key's rows within one run. The tagged pairs are checkpointed
-    because range bounds come from sampling. ``chunk`` numbers a key's chunks
-    0, 1, ... in member order, so concatenating them gives the full sorted list.
+    The bounded form of ``group_members``: pairs are numbered in (key, member) order over range
+    partitions, so a key with a very large share of all pairs spans several of them and no task
+    assembles its whole list; the input partition splits a run of identical copies of one pair the same
+    way. A key's chunks are numbered 0, 1, ... in member order, and all but its last are full, however
+    the input is partitioned.
     """
-    ensure_checkpoint_dir(pairs.sparkSession)
-    ranged = (
-        pairs.select(key, member, F.spark_partition_id().alias("_part"))
-        .repartitionByRange(key, member, "_part")
-        .sortWithinPartitions(key, member, "_part")
-        .withColumn("_pos", F.monotonically_increasing_id())
-    )
-    frozen = ranged.checkpoint(eager=True)
-    run = F.shiftright(F.col("_pos"), 33) * F.lit(1 << 33) + F.floor(
-        F.col("_pos").bitwiseAND(F.lit((1 << 33) - 1)) / F.lit(chunk_rows)
-    )
-    chunks = frozen.groupBy(key, run.cast("bigint").alias("_run")).agg(
-        F.sort_array(F.collect_list(member)).alias(list_name)
-    )
-    # Chunks are numbered on the small (key, run) table alone, so the window over
-    # a hot key's runs never carries the member lists into one task.
-    order = Window.partitionBy(key).orderBy("_run")
-    numbers = chunks.select(key, "_run").withColumn(
-        "chunk", (F.row_number().over(order) - 1).cast("bigint")
+    rows = pairs.select(key, member, F.spark_partition_id().alias("_copy"))
+    numbered, _ = number_rows(rows, [key, member, "_copy"], id_col="_row")
+    first = numbered.groupBy(key).agg(F.min("_row").alias("_first"))
+    chunk = F.floor((F.col("_row") - F.col("_first")) / F.lit(chunk_rows)).cast("bigint")
+    return (
+        numbered.join(first, key)
+        .groupBy(key, chunk.alias("chunk"))
+        .agg(F.sort_array(F.collect_list(member)).alias(list_name))
     )
-    return chunks.join(numbers, [key, "_run"]).select(key, "chunk", list_name)

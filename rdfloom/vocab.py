@@ -32,6 +32,10 @@ SUBJECT = "http://purl.org/dc/terms/subject"
 BROADER = "http://www.w3.org/2004/02/skos/core#broader"
 WIKI_PAGE_LINK = "http://dbpedia.org/ontology/wikiPageWikiLink"
 
+# Predicates of the category thesaurus besides BROADER.
+PREFERRED_LABEL = "http://www.w3.org/2004/02/skos/core#prefLabel"
+RELATED = "http://www.w3.org/2004/02/skos/core#related"
+
 IMPORT_PREDICATES = (PRIMARY_TOPIC, LABEL, RDF_TYPE, SUBJECT, BROADER, WIKI_PAGE_LINK)
 
 # Both category predicates are accepted in both category dumps.
@@ -42,6 +46,10 @@ CATEGORY_PREDICATES = (SUBJECT, BROADER)
 FILE_NAMESPACE = "http://dbpedia.org/resource/File:"
 CATEGORY_NAMESPACE = "http://dbpedia.org/resource/Category:"
 
+# The category whose members are the main topics, and the namespace of the classes to infer.
+TOPICS_ROOT = "http://dbpedia.org/resource/Category:Topics"
+ONTOLOGY_NAMESPACE = "http://dbpedia.org/ontology/"
+
 # The marker after which a category IRI carries its name.
 CATEGORY_MARKER = "Category:"
 
@@ -52,6 +60,7 @@ ONTOLOGY = "Ontology"
 HAS_LINK = "HAS_LINK"
 HAS_CATEGORY = "HAS_CATEGORY"
 HAS_ONTOLOGY = "HAS_ONTOLOGY"
+HAS_RELATED = "HAS_RELATED"
 
 # Header lines of the six tables, tab-separated, as a bulk graph loader reads them.
 PAGE_NODES_HEADER = "dbpedia\tid\tl:label\twikipedia\ttitle"

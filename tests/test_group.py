@@ -53,6 +53,17 @@ def test_member_chunks_are_bounded_and_ordered(spark):
     assert len(numbers["Category:Hot"]) >= 3005 // 400
 
 
+def test_member_chunks_do_not_depend_on_the_partitions(spark):
+    _, pairs = _pairs(spark)
+    few, many = (
+        {(r["category"], r["chunk"]): r["members"] for r in member_chunks(pairs.repartition(n), "category", "member", "members", chunk_rows=400).collect()}
+        for n in (3, 8)
+    )
+    assert few == many
+    last = {k: max(c for key, c in few if key == k) for k, _ in few}
+    assert all(len(v) == 400 for (k, c), v in few.items() if c < last[k])
+
+
 def test_member_chunks_with_many_copies_of_one_pair(spark):
     # A third of all pairs are copies of one pair; names made up for the test.
     rows = [("Category:Copy", "m1")] * 3000 + [("Category:Copy", "m0"), ("Category:Copy", "m2")]
