@@ -476,6 +476,12 @@ def page_rank(spark: SparkSession, folder: str) -> DataFrame:
     return A.page_rank(result.pages, result.links)
 
 
+def related_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten pages most closely related to each page, among those it links to."""
+    result = _pages(spark, folder)
+    return A.related_pages(result.pages, result.links)
+
+
 def page_topics(spark: SparkSession, folder: str) -> DataFrame:
     """The main topics nearest to every page in the category hierarchy."""
     dumps = _dumps(spark, folder, vocab.WIKIPEDIA_LINKS, vocab.LABELS, vocab.ARTICLE_CATEGORIES, vocab.SKOS_CATEGORIES)

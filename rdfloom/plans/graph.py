@@ -13,6 +13,7 @@ planned and optimised by Spark as one job per output.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -21,7 +22,7 @@ from rdfloom import vocab
 from rdfloom.operators.ids import NodeBlock
 from rdfloom.plans import edges as E
 from rdfloom.plans.nodes import category_nodes, ontology_nodes, page_nodes
-from rdfloom.sinks.graph_tsv import write_graph_tsv
+from rdfloom.sinks.graph_tsv import put_in_place, write_graph_tsv
 from rdfloom.sources.dumps import Dumps
 
 
@@ -157,10 +158,13 @@ def import_ontology(dumps: Dumps, pages: NodeBlock, offset: int, out_dir: str) -
 def import_graph(dumps: Dumps, out_dir: str) -> PropertyGraph:
     """The whole import: six dumps in, six tab-separated table directories under ``out_dir``.
 
-    Every table is rewritten on every run (overwrite mode), so a run restarted
-    after a stop replaces all earlier output rather than mixing with it.
+    The tables are written to a hidden folder of this run first and put in place together at the end, so
+    a run that stops leaves an earlier graph whole. The earlier tables are kept in a hidden folder.
     """
-    pages = import_pages(dumps, out_dir)
-    categories = import_categories(dumps, pages.pages, out_dir)
-    ontology = import_ontology(dumps, pages.pages, categories.next_id, out_dir)
+    out_dir = out_dir.rstrip("/")
+    staged = f"{out_dir}/.import-{uuid.uuid4().hex}"
+    pages = import_pages(dumps, staged)
+    categories = import_categories(dumps, pages.pages, staged)
+    ontology = import_ontology(dumps, pages.pages, categories.next_id, staged)
+    put_in_place(pages.links.sparkSession, staged, out_dir, [folder for folder, _, _ in vocab.GRAPH_TABLES.values()])
     return PropertyGraph(pages, categories, ontology)

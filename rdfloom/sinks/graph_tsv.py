@@ -34,51 +34,61 @@ def write_graph_tsv(df: DataFrame, path: str, header: str, columns: Sequence[str
     header_frame(df.sparkSession, header).unionByName(lines).write.mode("overwrite").text(path)
 
 
-def _hadoop_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    return jvm.org.apache.hadoop.fs.Path(path)
-
-
-def _file_system(spark: SparkSession, path: str):
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    return _hadoop_path(spark, path).getFileSystem(conf)
+def _part_files(files, folder) -> list:
+    """The non-empty part files of a written folder, in order."""
+    parts = [s for s in files.listStatus(folder) if s.getPath().getName().startswith("part-") and s.getLen()]
+    return sorted((s.getPath() for s in parts), key=lambda path: path.getName())
 
 
 def merge_to_file(lines: DataFrame, header: str, target: str, staging_root: str) -> None:
     """Write ``lines`` (column ``value``) as the single file ``target``, header first.
 
-    The header and the lines meet in one partition, sorted so the header comes
-    first, and are written to a staging folder made for this call; its only part
-    then replaces ``target`` by a rename. Everything before the last write stays
-    parallel.
+    The parts are written in parallel to a staging folder made for this call and joined on storage: by
+    linking their blocks where the file system can do that, as HDFS does, otherwise by copying their bytes
+    one after the other through a small buffer. No row is shuffled or sorted. The result then replaces
+    ``target`` by a rename.
     """
     spark = lines.sparkSession
+    hadoop, conf = spark.sparkContext._jvm.org.apache.hadoop, spark.sparkContext._jsc.hadoopConfiguration()
     staged = f"{staging_root.rstrip('/')}/merge-{uuid.uuid4().hex}"
-    body = lines.select("value", F.lit(False).alias("_is_header"))
-    head = header_frame(spark, header).select("value", F.lit(True).alias("_is_header"))
-    (
-        head.unionByName(body)
-        .repartition(1)
-        .sortWithinPartitions(F.col("_is_header").desc())
-        .select("value")
-        .write.mode("errorifexists")
-        .text(staged)
-    )
-    fs = _file_system(spark, staged)
-    parts = [
-        s.getPath()
-        for s in fs.listStatus(_hadoop_path(spark, staged))
-        if s.getPath().getName().startswith("part-")
-    ]
-    if len(parts) != 1:
-        raise RuntimeError(f"expected one part in {staged}, found {len(parts)}")
-    jvm = spark.sparkContext._jvm
-    target_path = _hadoop_path(spark, target)
-    fs.mkdirs(target_path.getParent())
-    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
-        target_path.toUri(), spark.sparkContext._jsc.hadoopConfiguration()
-    )
-    rename_options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
-    rename_options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
-    context.rename(parts[0], target_path, rename_options)
-    fs.delete(_hadoop_path(spark, staged), True)
+    header_frame(spark, header).unionByName(lines).write.mode("errorifexists").text(staged)
+    folder, target_path = hadoop.fs.Path(staged), hadoop.fs.Path(target)
+    files = folder.getFileSystem(conf)
+    first, *rest = _part_files(files, folder)
+    if rest and files.hasPathCapability(first, "fs.capability.paths.concat"):
+        sources = spark.sparkContext._gateway.new_array(hadoop.fs.Path, len(rest))
+        for i, part in enumerate(rest):
+            sources[i] = part
+        files.concat(first, sources)
+    elif rest:
+        merged = hadoop.fs.Path(folder, "merged")
+        out = files.create(merged)
+        for part in (first, *rest):
+            read = files.open(part)
+            hadoop.io.IOUtils.copyBytes(read, out, conf, False)
+            read.close()
+        out.close()
+        first = merged
+    files.mkdirs(target_path.getParent())
+    options = spark.sparkContext._gateway.new_array(hadoop.fs.Options.Rename, 1)
+    options[0] = hadoop.fs.Options.Rename.OVERWRITE
+    hadoop.fs.FileContext.getFileContext(target_path.toUri(), conf).rename(first, target_path, options)
+    files.delete(folder, True)
+
+
+def put_in_place(spark: SparkSession, staged: str, out_dir: str, tables: Sequence[str]) -> None:
+    """Move the finished folders ``tables`` from ``staged`` to ``out_dir``.
+
+    Folders that stood there before are kept in a folder ``.earlier-...`` beside them.
+    """
+    path, conf = spark.sparkContext._jvm.org.apache.hadoop.fs.Path, spark.sparkContext._jsc.hadoopConfiguration()
+    files, earlier = path(out_dir).getFileSystem(conf), f"{out_dir}/.earlier-{uuid.uuid4().hex}"
+    for table in tables:
+        target = path(f"{out_dir}/{table}")
+        if files.exists(target):
+            files.mkdirs(path(earlier))
+            if not files.rename(target, path(f"{earlier}/{table}")):
+                raise OSError(f"cannot move {target} to {earlier}")
+        if not files.rename(path(f"{staged}/{table}"), target):
+            raise OSError(f"cannot move {table} from {staged} to {out_dir}")
+    files.delete(path(staged), True)

@@ -39,6 +39,19 @@ def test_page_rank_without_pages_or_links(spark):
     assert [r["rank"] for r in analysis.page_rank(_pages(spark, ["a", "b"]), links).collect()] == [0.5, 0.5]
 
 
+def test_related_pages_equal_brute_force(spark):
+    rng = np.random.default_rng(5)
+    # Page 0 is linked to by all, page 1 links to all; some links repeat and some are to the page itself.
+    links = [(i, 0) for i in range(40)] + [(1, i) for i in range(40)] + [tuple(x) for x in rng.integers(0, 40, (200, 2)).tolist()]
+    into = {p: {a for a, b in links if b == p} for p in range(40)}
+    want = set()
+    for a in range(40):
+        found = [(-len(into[a] & into[b]) / len(into[a] | into[b]), b) for b in {y for x, y in links if x == a} - {a} if into[a] & into[b]]
+        want |= {(f"p{a:02d}", i + 1, f"p{b:02d}", -score) for i, (score, b) in enumerate(sorted(found)[:10])}
+    got = analysis.related_pages(_pages(spark, [f"p{i:02d}" for i in range(40)]), spark.createDataFrame(links, "start long, end long"))
+    assert sorted(map(tuple, got.collect())) == sorted(want)
+
+
 def test_page_topics_keep_ties_and_end_loops(spark):
     steps = [("Root", "T1"), ("Root", "T2"), ("Root", "Root"), ("T1", "A"), ("A", "T1"), ("A", "p1"), ("A", "p1"), ("T2", "B")]
     steps += [("B", "p1"), ("T2", "p2"), ("A", "p2"), ("Lost", "p3")]

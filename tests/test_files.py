@@ -11,6 +11,7 @@ from conftest import GOLDEN_DUMPS, write_dumps
 
 from rdfloom import vocab
 from rdfloom.jobs import export_graph
+from rdfloom.plans import graph
 from rdfloom.plans.graph import build_graph, import_graph
 from rdfloom.sinks.graph_tsv import write_graph_tsv
 from rdfloom.sources.dumps import load_dumps, scan_dump_lines
@@ -81,6 +82,31 @@ def test_merged_export_has_six_header_first_files(spark, golden_dir, scratch):
     assert returned.count() == sum(t.count() for t in tables.values()) + 6
 
 
+def test_a_stopped_import_leaves_the_earlier_graph_whole(spark, golden_dir, scratch, monkeypatch):
+    def written():
+        tables = [folder for folder, _, _ in vocab.GRAPH_TABLES.values()]
+        return {t: [line for p in _parts(os.path.join(scratch, "graph", t)) for line in _lines(p)] for t in tables}
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    out = os.path.join(scratch, "graph")
+    import_graph(load_dumps(spark, golden_dir), out)
+    before = written()
+    fewer = GOLDEN_DUMPS | {"labels_en": GOLDEN_DUMPS["labels_en"][:3]}
+    newer = load_dumps(spark, write_dumps(os.path.join(scratch, "newer"), fewer))
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(graph, "import_categories", stop)
+        import_graph(newer, out)
+    assert written() == before
+    import_graph(newer, out)
+    after = written()
+    assert len(after["pagenodes"]) < len(before["pagenodes"])
+    import_graph(newer, os.path.join(scratch, "fresh"))
+    fresh = [line for p in _parts(os.path.join(scratch, "fresh", "pagerels")) for line in _lines(p)]
+    assert sorted(after["pagerels"]) == sorted(fresh)
+
+
 @pytest.mark.parametrize("suffix", [".nt", ".nt.bz2"])
 def test_text_dumps_are_found_by_address_and_keep_their_lines(spark, tmp_path, suffix):
     text = b'<http://a/s> <http://a/p> "y" .\r\n# end\n'
