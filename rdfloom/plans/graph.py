@@ -115,7 +115,8 @@ def build_graph(dumps: Dumps) -> PropertyGraph:
     return PropertyGraph(pages, categories, ontology)
 
 
-def _write(table: str, df: DataFrame, out_dir: str) -> None:
+def write_table(table: str, df: DataFrame, out_dir: str) -> None:
+    """Write one graph table to its directory under ``out_dir``."""
     folder, _, header = vocab.GRAPH_TABLES[table]
     columns = vocab.PAGE_NODE_COLUMNS if table == "page_nodes" else (
         vocab.BLOCK_NODE_COLUMNS if table.endswith("_nodes") else vocab.REL_COLUMNS
@@ -134,24 +135,24 @@ def import_pages(dumps: Dumps, out_dir: str) -> PageImport:
     The returned edges are not cached: they are resolved again when a caller reads them.
     """
     result = build_pages(dumps)
-    _write("page_nodes", result.pages.frame.select(*vocab.PAGE_NODE_COLUMNS), out_dir)
-    _write("page_rels", E.rels(result.links), out_dir)
+    write_table("page_nodes", result.pages.frame.select(*vocab.PAGE_NODE_COLUMNS), out_dir)
+    write_table("page_rels", E.rels(result.links), out_dir)
     return result
 
 
 def import_categories(dumps: Dumps, pages: NodeBlock, out_dir: str) -> CategoryImport:
     """Build and write category nodes and HAS_CATEGORY relationships; ``next_id`` passes the offset on."""
     result = build_categories(dumps, pages)
-    _write("category_nodes", result.categories.frame.select(*vocab.BLOCK_NODE_COLUMNS), out_dir)
-    _write("category_rels", E.rels(result.edges), out_dir)
+    write_table("category_nodes", result.categories.frame.select(*vocab.BLOCK_NODE_COLUMNS), out_dir)
+    write_table("category_rels", E.rels(result.edges), out_dir)
     return result
 
 
 def import_ontology(dumps: Dumps, pages: NodeBlock, offset: int, out_dir: str) -> OntologyImport:
     """Build and write class nodes and HAS_ONTOLOGY relationships, ids from ``offset``."""
     result = build_ontology(dumps, pages, offset)
-    _write("ontology_nodes", result.classes.frame.select(*vocab.BLOCK_NODE_COLUMNS), out_dir)
-    _write("ontology_rels", E.rels(result.types), out_dir)
+    write_table("ontology_nodes", result.classes.frame.select(*vocab.BLOCK_NODE_COLUMNS), out_dir)
+    write_table("ontology_rels", E.rels(result.types), out_dir)
     return result
 
 

@@ -36,6 +36,11 @@ def _on_storage(spark: SparkSession, path: str):
     return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
 
 
+def is_present(spark: SparkSession, path: str) -> bool:
+    files, found = _on_storage(spark, path)
+    return files.exists(found)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     files, found = _on_storage(spark, path)
     return files.exists(found) and files.getFileStatus(found).isFile()
@@ -45,8 +50,7 @@ def locate_dump(spark: SparkSession, folder: str, name: str) -> str:
     """Find the file or folder holding dump ``name`` in ``folder``, on any storage Spark reads."""
     for suffix in _SUFFIXES:
         candidate = f"{folder.rstrip('/')}/{name}{suffix}"
-        files, found = _on_storage(spark, candidate)
-        if files.exists(found):
+        if is_present(spark, candidate):
             return candidate
     raise FileNotFoundError(f"no dump named {name} in {folder}")
 
