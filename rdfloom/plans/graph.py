@@ -159,8 +159,8 @@ def import_ontology(dumps: Dumps, pages: NodeBlock, offset: int, out_dir: str) -
 def import_graph(dumps: Dumps, out_dir: str) -> PropertyGraph:
     """The whole import: six dumps in, six tab-separated table directories under ``out_dir``.
 
-    The tables are written to a hidden folder of this run first and put in place together at the end, so
-    a run that stops leaves an earlier graph whole. The earlier tables are kept in a hidden folder.
+    The tables are written to a hidden folder of this run first and put in place by renames at the end, so
+    a run that stops before that leaves an earlier graph whole. The earlier tables are kept in a hidden folder.
     """
     out_dir = out_dir.rstrip("/")
     staged = f"{out_dir}/.import-{uuid.uuid4().hex}"
