@@ -4,9 +4,12 @@ The markup is stripped first: a page becomes a list of lines, one per block of t
 scripts, styles, forms or page furniture (menus, headers, footers, sidebars, notices, adverts,
 comments by readers). What was stripped leaves empty lines. The lengths of the lines are then summed
 over a sliding window. The text surges where a sum rises from nothing and dives where it falls
-back to nothing, and the lines between a surge and its dive form one stretch. Where the page marks
-its article, the stretches inside are the main text. Otherwise a stretch counts when its highest sum
-reaches a threshold, and the longest one counts when none does.
+back to nothing, and the lines between a surge and its dive form one stretch. A stretch counts when its
+highest sum reaches a threshold, and the highest one counts when none does.
+
+What the page marks as its article is parted from the rest and weighs a threshold more, so that short
+articles count too. Several marked articles beside a longer text without a mark are cards that point
+to other pages, and get no such weight.
 """
 
 from __future__ import annotations
@@ -43,17 +46,22 @@ ARTICLE = frozenset(("article", "main"))
 
 
 class _Lines(HTMLParser):
-    """Collects the lines of a page and which of them lie inside a marked article."""
+    """Collects the lines of a page and which marked article each lies in."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, bool]] = []
+        self.lines: list[tuple[str, int]] = []
         self.line: list[str] = []
         self.skipped: str | None = None  # the furniture element we are in, and how many of its name are open
         self.depth = self.articles = 0
+        self.number = 0  # of the outermost marked articles so far
+
+    def part(self) -> None:
+        """Part a marked article from the lines around it."""
+        self.lines += [("", 0)] * WINDOW
 
     def end_line(self) -> None:
-        self.lines.append((" ".join("".join(self.line).split()), self.articles > 0))
+        self.lines.append((" ".join("".join(self.line).split()), self.number if self.articles else 0))
         self.line = []
 
     def handle_starttag(self, tag, attrs):
@@ -70,8 +78,11 @@ class _Lines(HTMLParser):
         page_header = tag == "header" and not self.articles
         if tag not in VOID and tag not in ("html", "body") and (tag in FURNITURE or page_header or (marks and MARKED.search(marks))):
             self.skipped, self.depth = tag, 1
-            self.lines += [("", False)] * WINDOW
+            self.lines += [("", 0)] * WINDOW
         elif tag in ARTICLE:
+            if not self.articles:
+                self.part()
+                self.number += 1
             self.articles += 1
 
     def handle_startendtag(self, tag, attrs):
@@ -86,16 +97,18 @@ class _Lines(HTMLParser):
             return
         if tag not in INLINE:
             self.end_line()
-        if tag in ARTICLE:
-            self.articles = max(self.articles - 1, 0)
+        if tag in ARTICLE and self.articles:
+            self.articles -= 1
+            if not self.articles:
+                self.part()
 
     def handle_data(self, data):
         if not self.skipped:
             self.line.append(data)
 
 
-def page_lines(html: str) -> list[tuple[str, bool]]:
-    """The lines of a page without markup, each with whether it lies in a marked article."""
+def page_lines(html: str) -> list[tuple[str, int]]:
+    """The lines of a page without markup, each with the number of its marked article, or 0 outside."""
     parser = _Lines()
     parser.feed(html)
     parser.close()
@@ -116,10 +129,14 @@ def stretches(lengths: np.ndarray, window: int = WINDOW) -> Iterator[tuple[int,
 def main_text(html: str | None, window: int = WINDOW, threshold: int = THRESHOLD) -> str:
     """The main text of one page, one line per block; empty for a page without text."""
     lines = page_lines(html or "")
-    if any(inside and text for text, inside in lines):
-        lines, threshold = [(text if inside else "", inside) for text, inside in lines], 1
     found = list(stretches(np.array([len(text) for text, _ in lines]), window))
-    kept = [s for s in found if s[2] >= threshold] or sorted(found, key=lambda s: s[2])[-1:]
+    article = [max(number for _, number in lines[first:end]) for first, end, _ in found]
+    sizes = [sum(len(text) for text, _ in lines[first:end]) for first, end, _ in found]
+    plain = max((size for size, number in zip(sizes, article) if not number), default=0)
+    cards = len({*article} - {0}) > 1 and plain > sum(size for size, number in zip(sizes, article) if number)
+    heights = [peak + threshold * (number > 0 and not cards) for (_, _, peak), number in zip(found, article)]
+    least = min(threshold, max(heights, default=0))
+    kept = [s for s, height in zip(found, heights) if height >= least]
     return "\n".join(text for first, end, _ in kept for text, _ in lines[first:end] if text)
 
 

@@ -201,6 +201,14 @@ def test_main_text():
     assert [main_text.main_text(x) for x in (None, "", "<p>", "hi", "<div class=ad>x<article>y")] == ["", "", "", "hi", "y"]
 
 
+def test_main_text_beside_marked_cards():
+    text = "A paragraph of the text that no mark surrounds, long enough to be found. " * 4
+    cards = "<article><h3>Other page</h3><p>Read on.</p></article>" * 3
+    assert main_text.main_text(f"<div><p>{text}</p><p>{text}</p></div><div>{cards}</div>") == f"{text.strip()}\n{text.strip()}"
+    short = f"<div>Home</div><article><p>Brief.</p>{'<div></div>' * 5}<p>End.</p></article><div>{text}</div>"
+    assert main_text.main_text(short) == f"Brief.\nEnd.\n{text.strip()}"
+
+
 def test_tool_calls_are_linked_ordered_and_checked(spark):
     tools = {"add": {"type": "object", "properties": {"a": {"type": "integer"}}, "required": ["a"], "additionalProperties": False}}
     calls = [("x", "add", '{"a": 1}'), ("y", "add", '{"b": true, "a": "1"}')]
