@@ -2,10 +2,12 @@
 
 The markup is stripped first: a page becomes a list of lines, one per block of text, with no
 scripts, styles, forms or page furniture (menus, headers, footers, sidebars, notices, adverts,
-comments by readers). What was stripped leaves empty lines. The lengths of the lines are then summed
+comments by readers). Boxes without any content leave empty lines; nested tags and what was stripped do
+not, as they also stand amid an article. A menu of links before the text is parted from it. The lengths of the lines are then summed
 over a sliding window. The text surges where a sum rises from nothing and dives where it falls
 back to nothing, and the lines between a surge and its dive form one stretch. A stretch counts when its
-highest sum reaches a threshold, and the highest one counts when none does.
+highest sum reaches a threshold, and the highest one counts when none does. Lower ones between those that
+count, or close to one, are its headings and short paragraphs, and count as well.
 
 What the page marks as its article is parted from the rest and weighs a threshold more, so that short
 articles count too. Several marked articles beside a longer text without a mark are cards that point
@@ -27,6 +29,7 @@ from rdfloom.llm.workers import map_batches
 
 WINDOW = 3
 THRESHOLD = 86
+FAR = 5  # empty lines that part a short stretch from the text
 
 # Elements that never hold the article's text.
 FURNITURE = frozenset(
@@ -43,6 +46,9 @@ INLINE = frozenset(
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 ARTICLE = frozenset(("article", "main"))
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+CELLS = frozenset(("td", "th"))  # may be empty within a table of the text
+WORD = re.compile(r"\w")
 
 
 class _Lines(HTMLParser):
@@ -55,13 +61,25 @@ class _Lines(HTMLParser):
         self.skipped: str | None = None  # the furniture element we are in, and how many of its name are open
         self.depth = self.articles = 0
         self.number = 0  # of the outermost marked articles so far
+        self.empty = False  # whether the last tag opened a box that has no content yet
+        self.linked = False
+        self.links: int | None = 0  # lines of nothing but links before the first other text, None after it
 
     def part(self) -> None:
-        """Part a marked article from the lines around it."""
-        self.lines += [("", 0)] * WINDOW
+        """Part what comes from the lines before."""
+        self.lines += [("", 0)] * FAR
+
+    def begin_text(self) -> None:
+        """Part the text from the menu before it, when there is one."""
+        if (self.links or 0) >= WINDOW:
+            self.part()
+        self.links = None
 
     def end_line(self) -> None:
-        self.lines.append((" ".join("".join(self.line).split()), self.number if self.articles else 0))
+        if text := " ".join("".join(self.line).split()):
+            self.lines.append((text, self.number if self.articles else 0))
+            if self.links is not None:
+                self.links += 1
         self.line = []
 
     def handle_starttag(self, tag, attrs):
@@ -72,14 +90,23 @@ class _Lines(HTMLParser):
             return
         if tag not in INLINE:
             self.end_line()
+            self.linked = False
+            if tag in HEADINGS:
+                self.begin_text()
         elif tag == "br":
             self.line.append(" ")
         marks = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
         page_header = tag == "header" and not self.articles
         if tag not in VOID and tag not in ("html", "body") and (tag in FURNITURE or page_header or (marks and MARKED.search(marks))):
-            self.skipped, self.depth = tag, 1
-            self.lines += [("", 0)] * WINDOW
-        elif tag in ARTICLE:
+            self.skipped, self.depth, self.empty = tag, 1, False
+            return
+        if tag == "a":
+            self.linked = any(k == "href" for k, _ in attrs)
+        if tag in VOID:
+            self.empty = False
+        elif tag not in INLINE:
+            self.empty = tag not in CELLS
+        if tag in ARTICLE:
             if not self.articles:
                 self.part()
                 self.number += 1
@@ -95,8 +122,13 @@ class _Lines(HTMLParser):
             if not self.depth:
                 self.skipped = None
             return
+        if tag == "a":
+            self.linked = False
         if tag not in INLINE:
             self.end_line()
+            if self.empty and not self.articles:
+                self.lines.append(("", 0))
+            self.empty = False
         if tag in ARTICLE and self.articles:
             self.articles -= 1
             if not self.articles:
@@ -105,6 +137,10 @@ class _Lines(HTMLParser):
     def handle_data(self, data):
         if not self.skipped:
             self.line.append(data)
+            if self.empty and not data.isspace():
+                self.empty = False
+            if self.links is not None and not self.linked and WORD.search(data):
+                self.begin_text()
 
 
 def page_lines(html: str) -> list[tuple[str, int]]:
@@ -136,8 +172,20 @@ def main_text(html: str | None, window: int = WINDOW, threshold: int = THRESHOLD
     cards = len({*article} - {0}) > 1 and plain > sum(size for size, number in zip(sizes, article) if number)
     heights = [peak + threshold * (number > 0 and not cards) for (_, _, peak), number in zip(found, article)]
     least = min(threshold, max(heights, default=0))
-    kept = [s for s, height in zip(found, heights) if height >= least]
-    return "\n".join(text for first, end, _ in kept for text, _ in lines[first:end] if text)
+    high = [i for i, height in enumerate(heights) if height >= least]
+    kept = set(high)
+    for group in {article[i] for i in high}:
+        same = [i for i in high if article[i] == group]
+        kept.update(i for i in range(same[0], same[-1]) if article[i] == group)
+    # A stretch begins up to ``window - 1`` lines before its text.
+    close = [i for i in range(1, len(found)) if found[i][0] + window - 1 - found[i - 1][1] < FAR]
+    for i in close:
+        if i - 1 in kept:
+            kept.add(i)
+    for i in reversed(close):
+        if i in kept:
+            kept.add(i - 1)
+    return "\n".join(text for i in sorted(kept) for text, _ in lines[found[i][0] : found[i][1]] if text)
 
 
 def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:

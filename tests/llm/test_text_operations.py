@@ -209,6 +209,15 @@ def test_main_text_beside_marked_cards():
     assert main_text.main_text(short) == f"Brief.\nEnd.\n{text.strip()}"
 
 
+def test_main_text_keeps_titles_and_short_paragraphs():
+    text = "A paragraph that is long enough to be the text. " * 3
+    menu = "".join(f'<li><a href="/{i}">Part {i}</a></li>' for i in range(5))
+    advert = '<div class="ad">Buy</div>'
+    page = f"""<ul>{menu}</ul><div><div><div><div>Title</div></div></div></div><div><div><div><p>{text}</p></div></div></div>{advert}
+    <p>Short.</p>{advert}{advert}<div><div><p>{text}</p></div></div>{'<div></div>' * 3}<p>Near.</p>{'<div></div>' * 5}<p>Far.</p>"""
+    assert main_text.main_text(page).split("\n") == ["Title", text.strip(), "Short.", text.strip(), "Near."]
+
+
 def test_tool_calls_are_linked_ordered_and_checked(spark):
     tools = {"add": {"type": "object", "properties": {"a": {"type": "integer"}}, "required": ["a"], "additionalProperties": False}}
     calls = [("x", "add", '{"a": 1}'), ("y", "add", '{"b": true, "a": "1"}')]
