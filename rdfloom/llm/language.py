@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from html import unescape
 
 import numpy as np
 import pyarrow as pa
@@ -118,7 +119,14 @@ def _sums(names: Sequence[str]) -> list[Column]:
 
 
 def identify(
-    rows: DataFrame, model: LanguageModel, keys: Sequence[str], text: str, declared: str, host: str, confidence: float = CONFIDENCE
+    rows: DataFrame,
+    model: LanguageModel,
+    keys: Sequence[str],
+    text: str,
+    declared: str,
+    host: str,
+    confidence: float = CONFIDENCE,
+    escaped: Column | None = None,
 ) -> DataFrame:
     """``keys``, ``language``, ``confidence``, ``accepted``: one row per row of ``rows``.
 
@@ -126,6 +134,7 @@ def identify(
     probability. A row is accepted when that reaches ``confidence``. A text without letters, null or empty ones
     too, has no language and is not accepted. Null hosts form one host; a declared language that is null or
     unknown to the model is no evidence. An empty table gives an empty result; other columns are ignored.
+    Where ``escaped`` holds, the text has character references as in HTML, which are decoded first.
     """
     n = len(model.languages)
     chances = [f"p{i}" for i in range(n)]
@@ -136,15 +145,17 @@ def identify(
         (known[language_tag(F.col(declared))] if n else F.lit(None)).cast("int").alias("declared"),
         F.substring_index(place, ".", -1).alias("suffix"),
         place.alias("host"),
+        F.coalesce(F.lit(False) if escaped is None else escaped, F.lit(False)).alias("escaped"),
         F.col(text).cast("string").alias("text"),
     )
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = pa.array([model.score(t.as_py()) if n else None for t in batch.column("text")], pa.list_(pa.float64()))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], scores], [*batch.schema.names[:-1], "scores"])
+            texts = (unescape(t.as_py() or "") if e else t.as_py() for t, e in zip(batch.column("text"), batch.column("escaped").to_pylist()))
+            scores = pa.array([model.score(t) if n else None for t in texts], pa.list_(pa.float64()))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-2], scores], [*batch.schema.names[:-2], "scores"])
 
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in ready.schema[:-1]) + ", scores array<double>"
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in ready.schema[:-2]) + ", scores array<double>"
     # The likelihoods as shares of one: what the text alone says.
     relative = F.transform("scores", lambda s: F.exp(s - F.array_max("scores")))
     whole = F.aggregate("relative", F.lit(0.0), lambda a, b: a + b)
@@ -184,7 +195,7 @@ def identify(
 
 
 # What is not text in a page, for a rough reading: whole elements without text, comments and tags.
-_MARKUP = r"(?is)<(script|style|nav|footer)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>|&#?\w+;"
+_MARKUP = r"(?is)<(script|style|nav|footer)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>"
 
 
 def identify_corpus(spark: SparkSession, folder: str) -> DataFrame:
@@ -205,4 +216,4 @@ def identify_corpus(spark: SparkSession, folder: str) -> DataFrame:
             host_of(F.col("url")).alias("host"),
         )
     )
-    return identify(texts, fit_languages(docs), ["doc_id", "page_id"], "text", "declared", "host")
+    return identify(texts, fit_languages(docs), ["doc_id", "page_id"], "text", "declared", "host", escaped=F.col("page_id").isNotNull())

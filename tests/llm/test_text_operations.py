@@ -188,6 +188,16 @@ def test_language_of_held_out_documents(spark, data_dir):
     assert np.mean([r.lang == r.language for r in found]) > 0.97
 
 
+def test_language_of_pages_in_character_references(spark, scratch):
+    texts = {"ru": "Привет мир, это русский текст", "el": "Καλημέρα κόσμε, αυτό είναι κείμενο", "en": "Hello world, this is a text"}
+    docs = [(i, t, lang, None) for i, (lang, t) in enumerate(texts.items())]
+    pages = [(i, None, f"<p>{''.join(f'&#{ord(c)};' for c in t)}</p>") for i, t in enumerate(texts.values())]
+    spark.createDataFrame(docs, "doc_id long, text string, lang string, source string").write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(f"{scratch}/pages.parquet")
+    found = language.identify_corpus(spark, scratch).where("page_id IS NOT NULL").collect()
+    assert {r.page_id: (r.language, r.accepted) for r in found} == {i: (lang, True) for i, lang in enumerate(texts)}
+
+
 PAGE = """<html><head><title>T</title><script>var a="<p>no</p>"</script></head><body><header>Top</header><nav><a>Menu</a></nav>
 <div class="ad">Buy<div>now</div></div><article><h1>A  title</h1><p>Fish &amp; chips<br>are <b>good</b>.<p>End.<aside>More</aside></article>
 <div id="comments"><p>First!</p></div><footer>&copy;</footer></body>"""
