@@ -9,7 +9,8 @@ The evidence is fused by Bayes' rule, over the languages a labelled sample has:
   address suffix (``de``, ``org``) and overall; a host with few documents leans on its suffix, a suffix with few
   on the whole. A document does not vote for itself.
 
-Only the model fit uses a sample, of about ``SAMPLE_ROWS`` rows; the priors cover all rows.
+Only the model fit uses a sample, of about ``SAMPLE_ROWS`` rows shared out over all labelled languages; the
+priors cover all rows.
 """
 
 from __future__ import annotations
@@ -76,16 +77,33 @@ class LanguageModel:
         return (self.logs @ counts * (min(total, EVIDENCE) / total)).tolist()
 
 
+def _even_share(counts: Sequence[int], total: int) -> float:
+    """The most rows to take of each language so that about ``total`` are taken; small languages count whole."""
+    left = float(total)
+    for i, count in enumerate(sorted(counts)):
+        share = left / (len(counts) - i)
+        if count > share:
+            return share
+        left -= count
+    return float(max(counts, default=0))
+
+
 def fit_languages(labelled: DataFrame, text: str = "text", label: str = "lang", sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
     """Fit the trigram model on about ``sample_rows`` rows of ``labelled`` that have text and label.
 
-    The sample is drawn by a hash of the text, so reruns fit the same model.
+    Every labelled language is in the model: each gives an equal share of the sample, or all its rows when
+    it has fewer. The sample is drawn by a hash of the text, so reruns fit the same model.
     """
     known = labelled.select(F.col(text).cast("string").alias("text"), language_tag(F.col(label)).alias("lang")).where(
         "text IS NOT NULL AND lang IS NOT NULL"
-    )
-    share = min(1.0, sample_rows / max(labelled.count(), 1))
-    drawn = known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) <= int(share * (1 << 20)))
+    ).withColumn("draw", F.xxhash64("text"))
+    sizes = known.groupBy("lang").agg(F.count("*").alias("rows"), F.min("draw").alias("least")).collect()
+    share = _even_share([r["rows"] for r in sizes], sample_rows)
+    # The text with the least hash is always drawn, so that no language is missed by chance.
+    limits = [(r["lang"], max(r["least"], int(min(share / r["rows"], 1.0) * ((1 << 64) - 1)) - (1 << 63))) for r in sizes]
+    limits = [(lang, min(limit, (1 << 63) - 1)) for lang, limit in limits]
+    rates = labelled.sparkSession.createDataFrame(limits, "lang string, limit long")
+    drawn = known.join(F.broadcast(rates), "lang").where("draw <= limit").select("text", "lang")
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}

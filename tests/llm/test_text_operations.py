@@ -188,6 +188,13 @@ def test_language_of_held_out_documents(spark, data_dir):
     assert np.mean([r.lang == r.language for r in found]) > 0.97
 
 
+def test_rare_languages_are_learnt(spark):
+    rows = [(f"common text {i}", "en") for i in range(3000)] + [(f"text without a label {i}", None) for i in range(1000)]
+    rare = ["da", "fi", "hu", "is", "pl", "sv"]
+    labelled = spark.createDataFrame(rows + [(f"rare text {lang}", lang) for lang in rare], "text string, lang string")
+    assert language.fit_languages(labelled, sample_rows=50).languages == tuple(sorted(["en", *rare]))
+
+
 def test_language_of_pages_in_character_references(spark, scratch):
     texts = {"ru": "Привет мир, это русский текст", "el": "Καλημέρα κόσμε, αυτό είναι κείμενο", "en": "Hello world, this is a text"}
     docs = [(i, t, lang, None) for i, (lang, t) in enumerate(texts.items())]
