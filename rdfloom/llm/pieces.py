@@ -2,23 +2,24 @@
 
 A text is encoded with a byte-pair SentencePiece model. Merges are taken from an agenda,
 best score first and leftmost first, but each candidate is skipped with a given chance,
-decided by a hash keyed with a seed. Models trained on such text see words in varied
+drawn with a seed. Models trained on such text see words in varied
 segmentations; another seed, one per epoch say, gives others. With a chance of zero the
 result is the model's own segmentation. Decoding always gives the text back exactly.
 
-The hash depends on the candidate, its place in the word, the seed and one of a few
-variants that the text picks. So a retried task repeats its output, equal texts are cut
-alike, and each task can remember the pieces of a bounded number of words.
+The draws are made anew for every word of every text, by a generator seeded with the text.
+So a retried task repeats its output and equal texts are cut alike. How a word falls apart
+when certain candidates are skipped does not depend on the draws; each task remembers that
+for a bounded number of words.
 """
 
 from __future__ import annotations
 
 import os
 import re
-import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import cache
 from heapq import heapify, heappop, heappush
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,10 +34,10 @@ from rdfloom.llm.workers import map_batches
 MODEL = "piece_bpe_32k.model"
 DROPOUT = 0.1
 SEED = 1
-VARIANTS = 4
 SPACE = "▁"  # stands for a space in the model's pieces
-_REMEMBERED = 800_000
+_REMEMBERED = 500_000
 _LONGEST_REMEMBERED = 64
+_NEVER = 1 << 40  # more candidates than any word has
 
 
 class PieceModel:
@@ -66,10 +67,14 @@ class PieceModel:
         """The byte pieces of ``text``."""
         return [self.bytes[b] for b in text.encode()]
 
-    def segment(self, word: str, dropout: float, seed: int) -> list[int]:
-        """The piece ids of one word, whose spaces are written as ``SPACE``."""
-        ranks, ranked, threshold = self.ranks.get, self.ranked, int(dropout * (1 << 32))
-        symbols = list(word)
+    def segment(self, word: str, skipped: Iterable[int]) -> tuple[bytes, int]:
+        """The piece ids of one word, as bytes of 32-bit integers, and how many candidates came up.
+
+        ``skipped`` are the numbers of the candidates to skip, in rising order.
+        """
+        ranks, ranked, skipped = self.ranks.get, self.ranked, iter(skipped)
+        met, skip = 0, next(skipped, _NEVER)
+        symbols = list(word.replace(" ", SPACE))
         size = len(symbols)
         found = map(ranks, [a + b for a, b in zip(symbols, symbols[1:])])
         agenda = [rank << 32 | at for at, rank in enumerate(found) if rank is not None]
@@ -83,7 +88,9 @@ class PieceModel:
             # It is stale when one of its two symbols has been merged since.
             if not symbols[at] or right >= size or symbols[at] + symbols[right] != piece:
                 continue
-            if threshold and xxhash.xxh32_intdigest(f"{len(symbols[at])} {at} {piece}", seed) < threshold:
+            met += 1
+            if met > skip:
+                skip = next(skipped, _NEVER)
                 continue
             symbols[at], symbols[right] = piece, ""
             follower = after[at] = after[right]
@@ -98,48 +105,71 @@ class PieceModel:
         for symbol in filter(None, symbols):
             known = self.ids.get(symbol)
             out += self.raw(symbol) if known is None else [known]
-        return out
+        return np.array(out, np.int32).tobytes(), met
 
     def decode(self, ids: list[int]) -> str:
         """The text that was encoded as ``ids``."""
         return b"".join(map(self.texts.__getitem__, ids)).decode()[1:]
 
 
-class _Words(dict):
-    """Maps words to their piece ids, as bytes of 32-bit integers, and fills itself."""
+class _Cuts(dict):
+    """Maps a word, or a word and the candidates skipped in it, to what ``segment`` gives, and fills itself."""
 
-    def __init__(self, model: PieceModel, dropout: float, seed: int, remembered: int):
+    def __init__(self, model: PieceModel):
         super().__init__()
-        self.model, self.dropout, self.seed, self.remembered = model, dropout, seed, remembered
+        self.model = model
+        self.literal = np.array(model.raw(SPACE), np.int32).tobytes()
 
-    def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.model.segment(word.replace(" ", SPACE), self.dropout, self.seed), np.int32).tobytes()
-        if len(word) <= _LONGEST_REMEMBERED:
-            if len(self) >= self.remembered:
-                self.clear()
-            self[word] = ids
-        return ids
+    def __missing__(self, key: str | tuple) -> tuple[bytes, int]:
+        word, *skipped = (key,) if isinstance(key, str) else key
+        if word == SPACE:  # goes as bytes, to differ from a space
+            return self.literal, 0
+        if len(word) > _LONGEST_REMEMBERED:  # is cut once its draws are known
+            return b"", _NEVER + 1
+        if len(self) >= _REMEMBERED:
+            self.clear()
+        cut = self[key] = self.model.segment(word, skipped)
+        return cut
 
 
 class PieceEncoder:
     """Encodes texts with merge dropout."""
 
-    find_words = staticmethod(re.compile(r" *[^ \n]+|\n| +").findall)
+    find_words = staticmethod(re.compile(f" *[^ \\n{SPACE}]+|\\n| +|{SPACE}").findall)
 
-    def __init__(self, model: PieceModel, dropout: float = DROPOUT, seed: int = SEED, variants: int = VARIANTS):
-        self.literal = np.array(model.raw(SPACE), np.int32).tobytes()
-        self.variants = [
-            _Words(model, dropout, xxhash.xxh32_intdigest(f"{seed} {v}"), _REMEMBERED // variants) for v in range(variants)
-        ]
+    def __init__(self, model: PieceModel, dropout: float = DROPOUT, seed: int = SEED):
+        self.model, self.dropout, self.seed = model, dropout, seed
+        self.cuts = _Cuts(model)
+
+    def gaps(self, draw: np.random.Generator, count: int) -> np.ndarray:
+        """How many candidates are taken before each of the next ``count`` skipped ones."""
+        if self.dropout <= 0:
+            return np.full(count, _NEVER)
+        if self.dropout >= 1:
+            return np.zeros(count, np.int64)
+        return np.minimum(draw.standard_exponential(count) / -np.log1p(-self.dropout), _NEVER).astype(np.int64)
 
     def encode(self, text: str | None) -> np.ndarray:
         """The piece ids of a text; none for a null or empty one."""
         if not text:
             return np.empty(0, np.int32)
-        words = self.variants[zlib.crc32(text.encode()) % len(self.variants)].__getitem__
-        # The model puts a space before each text. A literal SPACE character goes as bytes, to differ from a space.
-        parts = (" " + text).split(SPACE)
-        return np.frombuffer(self.literal.join([b"".join(map(words, self.find_words(part))) for part in parts]), np.int32)
+        words = self.find_words(" " + text)  # the model puts a space before each text
+        cuts = [*map(self.cuts.__getitem__, words)]
+        out = [ids for ids, _ in cuts]
+        draw = np.random.Generator(np.random.PCG64(xxhash.xxh3_128_intdigest(f"{self.seed} {text}")))
+        first = self.gaps(draw, len(words))
+        more = chain.from_iterable(self.gaps(draw, 256).tolist() for _ in iter(int, 1))
+        for i in np.flatnonzero(first < np.fromiter((met for _, met in cuts), np.int64, len(cuts))).tolist():
+            word, skip = words[i], int(first[i])
+            if len(word) > _LONGEST_REMEMBERED:
+                out[i], _ = self.model.segment(word, accumulate(more, lambda a, gap: a + 1 + gap, initial=skip))
+                continue
+            key, met = (word,), _NEVER
+            while skip < met:
+                key += (skip,)
+                out[i], met = self.cuts[key]
+                skip += 1 + next(more)
+        return np.frombuffer(b"".join(out), np.int32)
 
 
 @cache

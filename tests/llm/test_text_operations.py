@@ -68,6 +68,21 @@ def test_pieces_equal_the_library_without_dropout_and_always_decode(docs, tokeni
     assert other[7 * 7] != plain[7 * 7] and other != {r.doc_id: r.pieces for r in varied.collect()}
 
 
+def test_dropout_varies_words_within_and_between_texts(tokenizer_dir):
+    model = pieces.PieceModel(os.path.join(tokenizer_dir, pieces.MODEL))
+    encode = pieces.PieceEncoder(model, dropout=0.3).encode
+    cuts = collections.Counter()
+    for i in range(50):
+        ids = encode("international\n" * 20 + str(i)).tolist()
+        assert ids == encode("international\n" * 20 + str(i)).tolist()
+        ends = [-1, *(k for k, x in enumerate(ids) if model.texts[x] == b"\n")]
+        found = [tuple(ids[a + 1 : b]) for a, b in zip(ends[1:], ends[2:])]
+        assert len(set(found)) > 4
+        cuts.update(found)
+    assert len(cuts) > 20
+    assert encode("x" * 70 + "international" * 9).tolist() != pieces.PieceEncoder(model, dropout=0.0).encode("x" * 70 + "international" * 9).tolist()
+
+
 @pytest.mark.parametrize("first_bytes, growth", [(64, 16), (1, 2)])
 def test_exact_groups_equal_brute_force(docs, first_bytes, growth):
     groups = collections.defaultdict(list)
