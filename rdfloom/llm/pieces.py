@@ -28,6 +28,7 @@ import xxhash
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from rdfloom.llm.workers import map_batches
 
@@ -207,24 +208,25 @@ def encode_pieces(
 
 
 def decode_pieces(encoded: DataFrame, model: str) -> DataFrame:
-    """``doc_id, text``: the texts that ``encode_pieces`` encoded; a null text comes back empty."""
+    """``encoded`` with ``text``, the texts that ``encode_pieces`` encoded; a null text comes back empty."""
     encoded.sparkSession.sparkContext.addFile(model)
     name = os.path.basename(model)
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [_model(name).decode(ids.as_py() or []) for ids in batch.column("pieces")]
-            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "text": pa.array(texts, pa.string())})
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
 
-    id_type = encoded.schema["doc_id"].dataType.simpleString()
-    return map_batches(encoded.select("doc_id", "pieces"), decoded, f"doc_id {id_type}, text string")
+    return map_batches(encoded, decoded, StructType([*encoded.schema.fields, StructField("text", StringType())]))
 
 
 def encode_documents(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document as piece ids with a tenth of all merges skipped, and the number of ids.
 
+    ``text_sha256`` is the digest of the text that the ids decode to, to compare with the document's own.
     The model lies in ``tokenizer_dir``, by default the folder named by TOKENIZER_DIR.
     """
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], MODEL)
     pieces = encode_pieces(spark.read.parquet(f"{folder}/documents.parquet"), path)
-    return pieces.withColumn("n_pieces", F.size("pieces").cast("long"))
+    decoded = decode_pieces(pieces.withColumn("n_pieces", F.size("pieces").cast("long")), path)
+    return decoded.withColumn("text_sha256", F.sha2("text", 256)).drop("text")

@@ -68,6 +68,12 @@ def test_pieces_equal_the_library_without_dropout_and_always_decode(docs, tokeni
     assert other[7 * 7] != plain[7 * 7] and other != {r.doc_id: r.pieces for r in varied.collect()}
 
 
+def test_encoded_documents_decode_to_their_texts(docs, spark, scratch, tokenizer_dir):
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    found = pieces.encode_documents(spark, scratch, tokenizer_dir).collect()
+    assert {r.doc_id: r.text_sha256 for r in found} == {7 * i: hashlib.sha256((t or "").encode()).hexdigest() for i, t in enumerate(TEXTS)}
+
+
 def test_dropout_varies_words_within_and_between_texts(tokenizer_dir):
     model = pieces.PieceModel(os.path.join(tokenizer_dir, pieces.MODEL))
     encode = pieces.PieceEncoder(model, dropout=0.3).encode
