@@ -8,7 +8,7 @@ from functools import cache
 from pathlib import Path
 
 import rdfloom
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 @cache
@@ -23,7 +23,12 @@ def _send(context) -> None:
     context.addPyFile(_packed()[1])
 
 
+def send_library(spark: SparkSession) -> None:
+    """Make this library known to the executors."""
+    _send(spark.sparkContext)
+
+
 def map_batches(df: DataFrame, function, schema: str) -> DataFrame:
     """``df.mapInArrow``, with this library made known to the executors first."""
-    _send(df.sparkSession.sparkContext)
+    send_library(df.sparkSession)
     return df.mapInArrow(function, schema)
