@@ -117,7 +117,7 @@ def _candidates(signed: DataFrame, group_limit: int) -> DataFrame:
     sizes = keyed.groupBy("at", "key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     shared = freeze(sizes, "minhash-groups")
     fitting = (
-        keyed.join(shared.where(F.col("n") <= group_limit).select("at", "key"), ["at", "key"])
+        keyed.join(shared.where(F.col("n") <= group_limit).select("at", "key").hint("merge"), ["at", "key"])
         .groupBy("at", "key")
         .agg(F.collect_list(F.struct("node", "second")).alias("members"))
     )
@@ -165,17 +165,17 @@ def _comparer(shingle_words: int, percent: int):
     return compared
 
 
-def _confirmed(signed: DataFrame, clusters: DataFrame, shingle_words: int, percent: int, block_shingles: int) -> DataFrame:
+def _confirmed(rows: DataFrame, clusters: DataFrame, shingle_words: int, percent: int, block_shingles: int) -> DataFrame:
     """``node, near``: links between documents of the same cluster, enough to join all that are alike."""
-    members = signed.select("node", "n_shingles", "text").join(clusters, "node")
+    members = rows.select("node", "text").join(clusters, "node")
     blocks = (
-        signed.select("node", "n_shingles").join(clusters, "node").groupBy("root")
+        rows.select("node", "n_shingles").join(clusters, "node").groupBy("root")
         .agg(F.ceil(F.sum("n_shingles") / block_shingles).cast("int").alias("blocks"))
     )
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     pairs = members.join(blocks, "root").select("root", "node", "text", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
     low, high = F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")
-    send_library(signed.sparkSession)
+    send_library(rows.sparkSession)
     return pairs.select("root", low, high, "node", "text").groupBy("root", "low", "high").applyInArrow(
         _comparer(shingle_words, percent), "node long, near long"
     )
@@ -207,10 +207,11 @@ def near_duplicates(
     sets = freeze(
         rows.where("set IS NOT NULL").groupBy("set").agg(F.min("node").alias("node"), F.min("doc_id").alias("first_id")), "minhash-sets"
     )
-    distinct = rows.join(sets.select("node"), "node", "left_semi")
+    # Both sides of these joins grow with the input, so they are merged at every size.
+    distinct = freeze(rows.select("node", "first", "second").join(sets.select("node").hint("merge"), "node", "left_semi"), "minhash-keys")
     tied = connected_components(_candidates(distinct, group_limit))
     clusters = freeze(tied.unionByName(tied.select(F.col("root").alias("node"), "root").distinct()), "minhash-clusters")
-    roots = connected_components(_confirmed(distinct, clusters, shingle_words, percent, block_shingles))
+    roots = connected_components(_confirmed(rows, clusters, shingle_words, percent, block_shingles))
     rooted = sets.join(roots, "node", "left").select("set", "first_id", F.coalesce("root", "node").alias("root"))
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     components = rooted.select("set", "root").join(smallest, "root").select("set", "component_id")
