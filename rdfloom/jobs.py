@@ -23,6 +23,7 @@ from rdfloom.operators import ids as I
 from rdfloom.plans import analysis as A
 from rdfloom.plans import edges as E
 from rdfloom.plans import graph as P
+from rdfloom.plans import hierarchy as H
 from rdfloom.plans import nodes as N
 from rdfloom.plans import reports as R
 from rdfloom.plans.thesaurus import Relation, import_thesaurus as build_thesaurus
@@ -527,6 +528,23 @@ def import_thesaurus(spark: SparkSession, folder: str) -> DataFrame:
     return build_thesaurus(lines, scratch_dir(spark, "thesaurus"), title_predicate=vocab.PREFERRED_LABEL, relations=relations)
 
 
+def category_loops(spark: SparkSession, folder: str) -> DataFrame:
+    """The categories caught in loops of the hierarchy, where a walk through the graph would never end."""
+    result = _categories(spark, folder)
+    return H.category_loops(result.categories.frame, result.hierarchy)
+
+
+def category_ancestry(spark: SparkSession, folder: str) -> DataFrame:
+    """Every membership with the narrower category that implies it; saves an index of what lies under what."""
+    dumps = _dumps(spark, folder, vocab.WIKIPEDIA_LINKS, vocab.LABELS, vocab.ARTICLE_CATEGORIES, vocab.SKOS_CATEGORIES)
+    steps = X.category_pairs(dumps[vocab.ARTICLE_CATEGORIES]).unionByName(X.category_pairs(dumps[vocab.SKOS_CATEGORIES]))
+    index = scratch_dir(spark, "ancestry")
+    H.build_ancestry(steps, index)
+    memberships = P.build_categories(dumps, N.page_nodes(dumps[vocab.WIKIPEDIA_LINKS], dumps[vocab.LABELS])).memberships
+    pairs = memberships.select(F.col("end_dbpedia").alias("dbpedia"), F.col("start_dbpedia").alias("category"))
+    return H.implied_memberships(spark, index, pairs)
+
+
 # Streams
 
 
