@@ -294,3 +294,11 @@ def test_odd_and_empty_tables(odd, tokenizer_dir):
         assert run(odd).count() == odd.count()
         assert run(odd.where("false")).count() == 0
     assert language.fit_languages(odd.where("false")).languages == ()
+
+
+def test_words_side_by_side_are_cut_like_single_ones(tokenizer_dir, monkeypatch):
+    encoder = pieces.PieceEncoder(pieces.PieceModel(os.path.join(tokenizer_dir, pieces.MODEL)), dropout=0.3)
+    texts = [t for t in TEXTS if t != LONG] + ["ab" * 400, " \n  x\n ", " " * 90]
+    together = encoder.encode_all(texts)
+    monkeypatch.setattr(pieces, "_LONGEST_ROW", 0)
+    assert [t.tolist() for t in together] == [encoder.encode(t).tolist() for t in texts]
