@@ -89,21 +89,22 @@ def _even_share(counts: Sequence[int], total: int) -> float:
 
 
 def fit_languages(labelled: DataFrame, text: str = "text", label: str = "lang", sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
-    """Fit the trigram model on about ``sample_rows`` rows of ``labelled`` that have text and label.
+    """Fit the trigram model on about ``sample_rows`` different texts of ``labelled`` that have a label.
 
-    Every labelled language is in the model: each gives an equal share of the sample, or all its rows when
-    it has fewer. The sample is drawn by a hash of the text, so reruns fit the same model.
+    Every labelled language is in the model: each gives an equal share of the sample, or all its texts when
+    it has fewer. The sample is drawn by a hash of the text, so reruns fit the same model. However often a text
+    is repeated, it counts once.
     """
     known = labelled.select(F.col(text).cast("string").alias("text"), language_tag(F.col(label)).alias("lang")).where(
         "text IS NOT NULL AND lang IS NOT NULL"
     ).withColumn("draw", F.xxhash64("text"))
-    sizes = known.groupBy("lang").agg(F.count("*").alias("rows"), F.min("draw").alias("least")).collect()
+    sizes = known.select("lang", "draw").distinct().groupBy("lang").agg(F.count("*").alias("rows"), F.min("draw").alias("least")).collect()
     share = _even_share([r["rows"] for r in sizes], sample_rows)
     # The text with the least hash is always drawn, so that no language is missed by chance.
     limits = [(r["lang"], max(r["least"], int(min(share / r["rows"], 1.0) * ((1 << 64) - 1)) - (1 << 63))) for r in sizes]
     limits = [(lang, min(limit, (1 << 63) - 1)) for lang, limit in limits]
     rates = labelled.sparkSession.createDataFrame(limits, "lang string, limit long")
-    drawn = known.join(F.broadcast(rates), "lang").where("draw <= limit").select("text", "lang")
+    drawn = known.join(F.broadcast(rates), "lang").where("draw <= limit").groupBy("lang", "draw").agg(F.min("text").alias("text"))
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
@@ -115,7 +116,7 @@ def fit_languages(labelled: DataFrame, text: str = "text", label: str = "lang",
         )
 
     totals: dict[str, np.ndarray] = {}
-    for row in map_batches(drawn.repartition(4, "text"), counted, "lang string, counts binary").collect():
+    for row in map_batches(drawn.select("text", "lang").repartition(4, "text"), counted, "lang string, counts binary").collect():
         totals[row["lang"]] = totals.get(row["lang"], 0) + np.frombuffer(row["counts"], np.int64)
     languages = tuple(sorted(totals))
     counts = np.array([totals[x] for x in languages]).reshape(-1, _BUCKETS) + 0.5

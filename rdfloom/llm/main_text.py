@@ -9,6 +9,9 @@ back to nothing, and the lines between a surge and its dive form one stretch. A
 highest sum reaches a threshold, and the highest one counts when none does. Lower ones between those that
 count, or close to one, are its headings and short paragraphs, and count as well.
 
+Names of boxes can mislead, and some pages lie in one form. So when the rest of a page has no stretch that counts, the
+longest box that was left out for its name, or as a form, is read after all, unless it is as short as a notice.
+
 What the page marks as its article is parted from the rest and weighs a threshold more, so that short
 articles count too. Several marked articles beside a longer text without a mark are cards that point
 to other pages, and get no such weight.
@@ -29,6 +32,7 @@ from rdfloom.llm.workers import map_batches
 
 WINDOW = 3
 THRESHOLD = 86
+NOTICE = 5 * THRESHOLD  # a box left out with more text than this may hold the article
 FAR = 5  # empty lines that part a short stretch from the text
 
 # Elements that never hold the article's text.
@@ -40,6 +44,10 @@ MARKED = re.compile(
     r"(?i)(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|masthead|menu|"
     r"nav\w*|newsletter|notices?|pagination|popup|promo\w*|related|replies|responses|share|sharing|sidebar|social|sponsor\w*|subscribe|widgets?)(?:$|[\s_-])"
 )
+STATE = re.compile(r"(?i)(?:no|has|have|with|without|hide|hides)[_-]")  # begins names that tell what a page has or lacks
+# Elements whose end tag may be left out, and what then ends them; lists and tables inside have their own.
+CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "tr": {"tr"}}
+NESTING = frozenset("ul ol dl table menu".split())
 # Elements that stand within a line of text; all others end the line.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark nobr q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
@@ -54,8 +62,12 @@ WORD = re.compile(r"\w")
 class _Lines(HTMLParser):
     """Collects the lines of a page and which marked article each lies in."""
 
-    def __init__(self):
+    def __init__(self, wanted: frozenset = frozenset()):
         super().__init__(convert_charrefs=True)
+        self.wanted = wanted  # places of boxes that are read whatever their names say
+        self.boxes: dict[tuple[int, int], int] = {}  # those left out for their names, and how much text they have
+        self.box: tuple[int, int] | None = None
+        self.nested = 0  # lists and tables open within the furniture
         self.lines: list[tuple[str, int]] = []
         self.line: list[str] = []
         self.skipped: str | None = None  # the furniture element we are in, and how many of its name are open
@@ -85,8 +97,12 @@ class _Lines(HTMLParser):
     def handle_starttag(self, tag, attrs):
         if self.skipped and tag in ARTICLE and self.skipped not in ARTICLE and not self.articles:
             self.skipped = None  # furniture that was never closed does not hide the article
+        if self.skipped and not self.nested:
+            if tag in CLOSED_BY.get(self.skipped, ()) or (self.skipped == "p" and tag not in INLINE and tag not in VOID):
+                self.skipped = None  # its end tag was left out
         if self.skipped:
             self.depth += tag == self.skipped
+            self.nested += tag in NESTING and tag != self.skipped
             return
         if tag not in INLINE:
             self.end_line()
@@ -95,10 +111,12 @@ class _Lines(HTMLParser):
                 self.begin_text()
         elif tag == "br":
             self.line.append(" ")
-        marks = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
-        page_header = tag == "header" and not self.articles
-        if tag not in VOID and tag not in ("html", "body") and (tag in FURNITURE or page_header or (marks and MARKED.search(marks))):
-            self.skipped, self.depth, self.empty = tag, 1, False
+        marks = " ".join(name for k, v in attrs if v and k in ("class", "id", "role") for name in v.split() if not STATE.match(name))
+        fixed = (tag in FURNITURE and tag != "form") or (tag == "header" and not self.articles)
+        named = tag == "form" or (tag not in VOID and tag not in ("html", "body") and marks and MARKED.search(marks))
+        if fixed or (named and self.getpos() not in self.wanted):
+            self.skipped, self.depth, self.nested, self.empty = tag, 1, 0, False
+            self.box = None if fixed else self.getpos()
             return
         if tag == "a":
             self.linked = any(k == "href" for k, _ in attrs)
@@ -119,6 +137,7 @@ class _Lines(HTMLParser):
     def handle_endtag(self, tag):
         if self.skipped:
             self.depth -= tag == self.skipped
+            self.nested -= tag in NESTING and tag != self.skipped and self.nested > 0
             if not self.depth:
                 self.skipped = None
             return
@@ -135,6 +154,8 @@ class _Lines(HTMLParser):
                 self.part()
 
     def handle_data(self, data):
+        if self.skipped and self.box and not self.cdata_elem:
+            self.boxes[self.box] = self.boxes.get(self.box, 0) + len(data.strip())
         if not self.skipped:
             self.line.append(data)
             if self.empty and not data.isspace():
@@ -143,15 +164,6 @@ class _Lines(HTMLParser):
                 self.begin_text()
 
 
-def page_lines(html: str) -> list[tuple[str, int]]:
-    """The lines of a page without markup, each with the number of its marked article, or 0 outside."""
-    parser = _Lines()
-    parser.feed(html)
-    parser.close()
-    parser.end_line()
-    return parser.lines
-
-
 def stretches(lengths: np.ndarray, window: int = WINDOW) -> Iterator[tuple[int, int, int]]:
     """``first, end, peak`` of each stretch of lines between a surge and a dive of the window sums."""
     total = np.concatenate(([0], np.cumsum(lengths), np.full(window, lengths.sum())))
@@ -162,9 +174,25 @@ def stretches(lengths: np.ndarray, window: int = WINDOW) -> Iterator[tuple[int,
         yield int(surge), int(dive), int(sums[surge:dive].max())
 
 
+def page_lines(html: str, window: int = WINDOW, threshold: int = THRESHOLD) -> list[tuple[str, int]]:
+    """The lines of a page without markup, each with the number of its marked article, or 0 outside."""
+    wanted: frozenset = frozenset()
+    while True:
+        parser = _Lines(wanted)
+        parser.feed(html)
+        parser.close()
+        parser.end_line()
+        box = max(parser.boxes, key=parser.boxes.get, default=None)
+        if box is None or parser.boxes[box] <= NOTICE:
+            return parser.lines
+        if any(peak >= threshold for *_, peak in stretches(np.array([len(text) for text, _ in parser.lines]), window)):
+            return parser.lines
+        wanted |= {box}
+
+
 def main_text(html: str | None, window: int = WINDOW, threshold: int = THRESHOLD) -> str:
     """The main text of one page, one line per block; empty for a page without text."""
-    lines = page_lines(html or "")
+    lines = page_lines(html or "", window, threshold)
     found = list(stretches(np.array([len(text) for text, _ in lines]), window))
     article = [max(number for _, number in lines[first:end]) for first, end, _ in found]
     sizes = [sum(len(text) for text, _ in lines[first:end]) for first, end, _ in found]

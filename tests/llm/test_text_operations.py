@@ -256,6 +256,25 @@ def test_main_text_keeps_titles_and_short_paragraphs():
     assert main_text.main_text(page).split("\n") == ["Title", text.strip(), "Short.", text.strip(), "Near."]
 
 
+@pytest.mark.parametrize(
+    "before, after",
+    [
+        ('<div class="content no-sidebar">', "</div>"), ('<div class="with-sidebar">', "</div>"), ('<article class="post has-sidebar">', "</article>"),
+        ('<div id="social-history">', "</div>"), ('<form action="/"><input name="q"><select><option>Any</select>', "</form>"),
+        ('<p class="ad">Buy', ""), ('<ul><li class="social">x<ul><li>y<li>z</ul><li>', "</ul>"), ('<div class="share"><form>', "</form></div>"),
+    ],
+)
+def test_main_text_in_boxes_with_misleading_names(before, after):
+    text = "A sentence of the article that goes on for a while, as they do. " * 4
+    page = f"""<body><nav><a href="/">Home</a></nav>{before}<p>{text}</p><div class="ad">Buy now</div><p>{text}</p>{after}
+    <div id="comments"><p>First!</p></div><footer>Imprint</footer></body>"""
+    assert main_text.main_text(page).split("\n") == [text.strip()] * 2
+
+
+def test_main_text_of_pages_without_any():
+    assert main_text.main_text('<nav><a href="/">Home</a></nav><div class="cookie-notice">' + "We use cookies. " * 9 + "</div>") == ""
+
+
 def test_tool_calls_are_linked_ordered_and_checked(spark):
     tools = {"add": {"type": "object", "properties": {"a": {"type": "integer"}}, "required": ["a"], "additionalProperties": False}}
     calls = [("x", "add", '{"a": 1}'), ("y", "add", '{"b": true, "a": "1"}')]
@@ -277,6 +296,36 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     assert [(r.status, json.loads(r.record)["content"]) for r in found if r.conv_id is None] == [("orphan", "lost")]
 
 
+def test_tool_calls_as_models_write_them(spark):
+    # Made up for the test: broken numbers, half a surrogate pair, an argument of 300,000 letters.
+    limits = {"type": ["integer", "null"], "minimum": 1, "maximum": 9}
+    text = {"anyOf": [{"type": "string", "pattern": "^a", "minLength": 2}, {"type": "array", "items": {"enum": [1, True]}, "uniqueItems": True}]}
+    tools = {"t": {"type": "object", "properties": {"n": limits, "s": text}}}
+    long = "a" * 300_000
+    wrong = {
+        '{"n": null}': 0, '{"n": 5.0}': 0, '{"n": 0}': 1, '{"n": 10}': 1, '{"n": "5"}': 1, '{"n": 1e999}': 1, '{"s": "a\\ud800"}': 0, '{"\\ud800": 1}': 0,
+        '{"s": "ba"}': 1, '{"s": "a"}': 1, '{"s": [1, true]}': 0, '{"s": [1, 1]}': 1, '{"s": [2]}': 1, json.dumps({"s": long}): 0, "": 0, "[": 1, "[" * 100_000: 1,
+    }
+    rows = [(i, 0, "assistant", None, [(str(i), "t", a)], None, "x") for i, a in enumerate(wrong)]
+    schema = "conv_id long, turn long, role string, text string, calls array<struct<id string, name string, arguments string>>, answers string, place string"
+    chats = spark.createDataFrame(rows, schema)
+    found = {r.conv_id: r for r in tool_calls.link_tool_calls(chats, tools).where("kind = 'call'").collect()}
+    assert [len(found[i].errors) for i in range(len(wrong))] == [*wrong.values()]
+    assert all(json.loads(r.record)["id"] == str(i) for i, r in found.items())
+    assert json.loads(found[13].record)["arguments"] == {"s": long}
+    assert tool_calls.link_tool_calls(chats.limit(0), tools).count() == 0
+    with pytest.raises(ValueError, match="dependentRequired"):
+        tool_calls.link_tool_calls(chats, {"t": {"properties": {"a": {"dependentRequired": {}}}}})
+
+
+def test_repeated_texts_count_once_in_the_language_sample(spark, monkeypatch):
+    drawn = []
+    monkeypatch.setattr(language, "map_batches", lambda df, *rest: drawn.append(df) or df.where("false").selectExpr("lang", "binary('') counts"))
+    rows = spark.range(20_000).selectExpr("'the same text' text", "'en' lang").unionByName(spark.range(500).selectExpr("concat('text ', id) text", "'en' lang"))
+    language.fit_languages(rows, sample_rows=50)
+    assert 0 < drawn[0].count() < 100
+
+
 def test_odd_and_empty_tables(odd, tokenizer_dir):
     model = language.fit_languages(odd)
     runs = [
