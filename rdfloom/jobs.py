@@ -317,8 +317,9 @@ def encode_page_types(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _candidate_flags(spark: SparkSession, folder: str) -> DataFrame:
-    dumps, pages, categories, classes = _blocks(spark, folder, vocab.DUMPS)
-    return E.candidate_flags(dumps, pages, categories, classes)
+    dumps = _dumps(spark, folder)
+    pages = N.page_nodes(dumps[vocab.WIKIPEDIA_LINKS], dumps[vocab.LABELS])
+    return E.candidate_flags(dumps, pages, N.category_nodes(dumps[vocab.ARTICLE_CATEGORIES], offset=pages.next_id))
 
 
 def drop_dangling_edges(spark: SparkSession, folder: str) -> DataFrame:
@@ -377,17 +378,11 @@ def import_summary(spark: SparkSession, folder: str) -> DataFrame:
     """
     dumps = _dumps(spark, folder)
     graph = P.build_graph(dumps)
-    counted = dict(graph.tables())
     bad = T.unparsed_lines(dumps.tagged()).select(F.concat(F.lit("unparsed:"), "dump").alias("item"))
-    flags = E.candidate_flags(
-        dumps, graph.pages.pages, graph.categories.categories, graph.ontology.classes
-    )
-    dropped = E.dangling_candidates(flags).select(
-        F.concat_ws(":", F.lit("dangling"), "type", "missing").alias("item")
-    )
-    tables = R.table_counts(counted)
-    extra = bad.unionByName(dropped).groupBy("item").agg(F.count(F.lit(1)).alias("rows"))
-    return tables.unionByName(extra)
+    bad = bad.groupBy("item").agg(F.count(F.lit(1)).alias("rows"))
+    flags = E.candidate_flags(dumps, graph.pages.pages, graph.categories.categories)
+    nodes = {name: table for name, table in graph.tables().items() if name.endswith("_nodes")}
+    return R.table_counts(nodes).unionByName(bad).unionByName(R.edge_counts(flags))
 
 
 def format_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -423,7 +418,8 @@ def import_ontology(spark: SparkSession, folder: str) -> DataFrame:
 def import_graph(spark: SparkSession, folder: str) -> DataFrame:
     """The whole import, written to a fresh folder; returns every edge with both end nodes."""
     out = scratch_dir(spark, "graph")
-    return P.import_graph(_dumps(spark, folder), out).edges().select(*E.EDGE_COLUMNS)
+    graph = P.import_graph(_dumps(spark, folder), out)
+    return P.written_edges(graph, out).select(*E.EDGE_COLUMNS)
 
 
 def write_graph_tsv(spark: SparkSession, folder: str) -> DataFrame:

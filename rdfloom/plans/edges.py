@@ -82,10 +82,14 @@ def rels(edges: DataFrame) -> DataFrame:
     return edges.select("start", "end", "type")
 
 
-def flag_ends(kind: EdgeKind, start_block: NodeBlock, end_block: NodeBlock) -> DataFrame:
-    """Candidates with ``has_start`` and ``has_end``: whether each end is a node of its label."""
-
-    flagged = resolve(kind.pairs, "start_dbpedia", start_block, "_start", how="left")
+def flag_ends(kind: EdgeKind, start_block: NodeBlock | None, end_block: NodeBlock) -> DataFrame:
+    """Candidates with ``has_start`` and ``has_end``: whether each end is a node of its label.
+
+    ``start_block`` is None where the start nodes come from the same lines as the candidates, so none can lack.
+    """
+    flagged = kind.pairs.withColumn("_start", F.lit(0))
+    if start_block:
+        flagged = resolve(kind.pairs, "start_dbpedia", start_block, "_start", how="left")
     flagged = resolve(flagged, "end_dbpedia", end_block, "_end", how="left")
     return flagged.select(
         F.lit(kind.type).alias("type"),
@@ -116,13 +120,13 @@ def dangling_candidates(flagged: DataFrame) -> DataFrame:
     )
 
 
-def candidate_flags(dumps, pages: NodeBlock, categories: NodeBlock, classes: NodeBlock) -> DataFrame:
+def candidate_flags(dumps, pages: NodeBlock, categories: NodeBlock) -> DataFrame:
     """Every candidate edge of the four kinds, flagged with whether each end is a node."""
     flagged = [
         flag_ends(link_candidates(dumps[vocab.PAGE_LINKS]), pages, pages),
-        flag_ends(membership_candidates(dumps[vocab.ARTICLE_CATEGORIES]), categories, pages),
+        flag_ends(membership_candidates(dumps[vocab.ARTICLE_CATEGORIES]), None, pages),
         flag_ends(hierarchy_candidates(dumps[vocab.SKOS_CATEGORIES]), categories, categories),
-        flag_ends(type_candidates(dumps[vocab.INSTANCE_TYPES]), classes, pages),
+        flag_ends(type_candidates(dumps[vocab.INSTANCE_TYPES]), None, pages),
     ]
     out = flagged[0]
     for frame in flagged[1:]:

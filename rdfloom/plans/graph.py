@@ -15,8 +15,10 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rdfloom import vocab
 from rdfloom.operators.ids import NodeBlock
@@ -24,6 +26,7 @@ from rdfloom.plans import edges as E
 from rdfloom.plans.nodes import category_nodes, ontology_nodes, page_nodes
 from rdfloom.sinks.graph_tsv import put_in_place, write_graph_tsv
 from rdfloom.sources.dumps import Dumps
+from rdfloom.sources.graph_tsv import REL_SCHEMA, read_graph_tsv
 
 
 @dataclass(frozen=True)
@@ -87,6 +90,19 @@ class PropertyGraph:
         )
 
 
+def written_edges(graph: PropertyGraph, out_dir: str) -> DataFrame:
+    """Every relationship that an import wrote to ``out_dir``, with the label and IRI of both ends.
+
+    They are read back and joined to the numbered nodes, so the dumps are not parsed and resolved a second time.
+    """
+    nodes = graph.node_dictionary()
+    start = nodes.select(F.col("id").alias("start"), F.col("label").alias("start_label"), F.col("dbpedia").alias("start_dbpedia"))
+    end = nodes.select(F.col("id").alias("end"), F.col("label").alias("end_label"), F.col("dbpedia").alias("end_dbpedia"))
+    folders = {name: header for name, (_, _, header) in vocab.GRAPH_TABLES.items() if name.endswith("_rels")}
+    written = [read_graph_tsv(nodes.sparkSession, table_dir(out_dir, name), header, REL_SCHEMA) for name, header in folders.items()]
+    return reduce(DataFrame.unionByName, written).join(start, "start").join(end, "end").select(*E.EDGE_COLUMNS)
+
+
 def build_pages(dumps: Dumps) -> PageImport:
     pages = page_nodes(dumps[vocab.WIKIPEDIA_LINKS], dumps[vocab.LABELS])
     links = E.encode(E.link_candidates(dumps[vocab.PAGE_LINKS]), pages, pages)

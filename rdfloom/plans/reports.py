@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rdfloom import vocab
 from rdfloom.operators.ids import NodeBlock
 from rdfloom.operators.lookup import resolve
 from rdfloom.plans.edges import EdgeKind
+from rdfloom.session import freeze
 
 
 def titled_edges(
@@ -53,19 +54,16 @@ def hot_link_targets(links: DataFrame, pages: NodeBlock, top: int = 100) -> Data
     """``target, title, links, share``: the ``top`` link targets by incoming link lines.
 
     Counts aggregate map-side, so a target with a large share of all lines
-    reaches the final count as one row per map task. The counts are persisted,
+    reaches the final count as one row per map task. The counts are written once,
     their total taken as one number, and the top rows come from a distributed
     top-k, ties broken by IRI. ``title`` is the target's page title, null when
     the target is no page or has none.
     """
-    counts = (
-        links.groupBy("target")
-        .agg(F.count(F.lit(1)).alias("links"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    counts = freeze(links.groupBy("target").agg(F.count(F.lit(1)).alias("links")), "link-counts")
     total = counts.agg(F.sum("links")).first()[0] or 0
-    ranked = counts.orderBy(F.col("links").desc(), F.col("target").asc()).limit(top)
-    titles = pages.frame.select(F.col("dbpedia").alias("target"), "title")
+    ranked = freeze(counts.orderBy(F.col("links").desc(), F.col("target").asc()).limit(top), "hot-targets")
+    # There are only ``top`` targets, so the pages are cut down to these before anything is joined to them.
+    titles = pages.frame.select(F.col("dbpedia").alias("target"), "title").join(F.broadcast(ranked.select("target")), "target", "left_semi")
     return ranked.join(titles, on="target", how="left").select(
         "target",
         "title",
@@ -74,6 +72,19 @@ def hot_link_targets(links: DataFrame, pages: NodeBlock, top: int = 100) -> Data
     )
 
 
+def edge_counts(flagged: DataFrame) -> DataFrame:
+    """``item, rows`` from one pass over the candidate edges: the size of each relationship table and what was dropped."""
+    missing = F.array_join(F.array(F.when(~F.col("has_start"), "start"), F.when(~F.col("has_end"), "end")), "+")
+    counts = freeze(flagged.groupBy("type", missing.alias("missing")).agg(F.count(F.lit(1)).alias("rows")), "edge-counts")
+    tables = {vocab.HAS_LINK: "page_rels", vocab.HAS_CATEGORY: "category_rels", vocab.HAS_ONTOLOGY: "ontology_rels"}
+    named = flagged.sparkSession.createDataFrame([*tables.items()], "type string, item string")
+    kept = F.broadcast(counts.where("missing = ''"))
+    dropped = F.concat_ws(":", F.lit("dangling"), "type", F.when(F.col("missing") == "start+end", "both").otherwise(F.col("missing")))
+    return named.join(kept, "type", "left").select("item", F.coalesce("rows", F.lit(0)).alias("rows")).unionByName(
+        counts.where("missing != ''").select(dropped.alias("item"), "rows")
+    )
+
+
 def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """``item, rows``: the row count of each named table, empty tables included, in one plan."""
     frames = [
