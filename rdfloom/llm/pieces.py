@@ -39,6 +39,7 @@ _LONGEST_ROW = 64  # letters; longer words are worked on one by one
 _TEXT_BLOCK = 1 << 21  # letters worked on at once, unless one text has more
 _CELLS = 1 << 17  # of a table of words
 _NONE = np.int32(2**31 - 1)
+_STEP = np.uint64(0xD6E8FEB86659FD93)
 _EDGE, _LITERAL = 0x110000, 0x110001  # after all code points: beside a word, and the sign for a space itself
 
 
@@ -198,11 +199,12 @@ class PieceEncoder:
     def _encode_block(self, texts: list[str]) -> list[np.ndarray]:
         sizes = np.fromiter((len(t) + 1 if t else 0 for t in texts), np.int64, len(texts))
         # The model puts a space before each text.
-        letters = np.frombuffer("".join(f" {t}" for t in texts if t).encode("utf-32-le"), np.uint32).astype(np.int64)
+        letters = np.frombuffer("".join(f" {t}" for t in texts if t).encode("utf-32-le"), np.uint32)
         ends, filled = np.cumsum(sizes), sizes > 0
-        space, alone = letters == ord(" "), (letters == ord("\n")) | (letters == ord(SPACE))
-        symbols = letters + self.model.letters
-        symbols[letters == ord(SPACE)] = self.model.letters + _LITERAL  # goes as bytes, to differ from a space
+        space, literal = letters == ord(" "), letters == ord(SPACE)
+        alone = (letters == ord("\n")) | literal
+        symbols = letters.astype(np.int64) + self.model.letters
+        symbols[literal] = self.model.letters + _LITERAL  # goes as bytes, to differ from a space
         symbols[space] = self.model.letters + ord(SPACE)
         first = alone | space
         first[1:] &= ~space[:-1] | alone[1:]
@@ -211,7 +213,9 @@ class PieceEncoder:
         starts = np.flatnonzero(first)
         lengths = np.diff(starts, append=len(letters))
         keys = np.array([xxhash.xxh3_64_intdigest(f"{self.seed} {t}") for t in texts], np.uint64)
-        places = np.repeat(keys, sizes) + _mix((np.arange(len(letters)) - np.repeat(ends - sizes, sizes)).astype(np.uint64))
+        # A place's number is its text's key plus so many steps of an odd number.
+        keys -= (ends - sizes).astype(np.uint64) * _STEP
+        places = np.repeat(keys, sizes) + np.arange(len(letters), dtype=np.uint64) * _STEP
         for length in np.unique(lengths[lengths > 1]).tolist():
             rows = starts[lengths == length]
             if length > _LONGEST_ROW:
@@ -295,7 +299,7 @@ def decode_pieces(encoded: DataFrame, model: str) -> DataFrame:
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [_model(name).decode(ids.as_py() or []) for ids in batch.column("pieces")]
+            texts = [_model(name).decode(ids.values.to_numpy().tolist() if ids.is_valid else []) for ids in batch.column("pieces")]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
 
     return map_batches(encoded, decoded, StructType([*encoded.schema.fields, StructField("text", StringType())]))
