@@ -473,6 +473,12 @@ def page_rank(spark: SparkSession, folder: str) -> DataFrame:
     return A.page_rank(result.pages, result.links)
 
 
+def page_core_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    """How deep every page sits in the densely linked core of the graph."""
+    result = _pages(spark, folder)
+    return A.core_numbers(result.pages, result.links)
+
+
 def related_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The ten pages most closely related to each page, among those it links to."""
     result = _pages(spark, folder)

@@ -39,6 +39,24 @@ def test_page_rank_without_pages_or_links(spark):
     assert [r["rank"] for r in analysis.page_rank(_pages(spark, ["a", "b"]), links).collect()] == [0.5, 0.5]
 
 
+def test_core_numbers_equal_peeling(spark):
+    rng = np.random.default_rng(3)
+    # A hub that all link to, a dense group, random links, repeats and self-links; the last pages have none.
+    links = [(i, 0) for i in range(40)] + [(a, b) for a in range(5, 12) for b in range(a)] + [tuple(x) for x in rng.integers(0, 40, (60, 2)).tolist()] * 2
+    near = {p: {b for a, b in links if a == p} | {a for a, b in links if b == p} for p in range(44)}
+    near = {p: found - {p} for p, found in near.items()}
+    want, k, left = {}, 0, set(near)
+    while left:
+        least = min(left, key=lambda p: len(near[p] & left))
+        k = max(k, len(near[least] & left))
+        want[least] = k
+        left.remove(least)
+    pages = _pages(spark, [f"p{i:02d}" for i in range(44)])
+    got = analysis.core_numbers(pages, spark.createDataFrame(links, "start long, end long")).collect()
+    assert {r.id: r.core for r in got} == want and len(got) == 44
+    assert {r.core for r in analysis.core_numbers(pages, spark.createDataFrame([], "start long, end long")).collect()} == {0}
+
+
 def test_related_pages_equal_brute_force(spark):
     rng = np.random.default_rng(5)
     # Page 0 is linked to by all, page 1 links to all; some links repeat and some are to the page itself.
