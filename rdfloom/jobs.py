@@ -21,6 +21,7 @@ from rdfloom.operators import group as G
 from rdfloom.operators import triples as T
 from rdfloom.operators import ids as I
 from rdfloom.plans import analysis as A
+from rdfloom.plans import communities as C
 from rdfloom.plans import edges as E
 from rdfloom.plans import graph as P
 from rdfloom.plans import hierarchy as H
@@ -479,6 +480,12 @@ def page_core_numbers(spark: SparkSession, folder: str) -> DataFrame:
     return A.core_numbers(result.pages, result.links)
 
 
+def page_communities(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page with the community it belongs to: pages that link among themselves far more than chance would have it."""
+    result = _pages(spark, folder)
+    return C.page_communities(result.pages, result.links)
+
+
 def related_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The ten pages most closely related to each page, among those it links to."""
     result = _pages(spark, folder)
