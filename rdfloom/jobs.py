@@ -34,6 +34,7 @@ from rdfloom.sinks.graph_tsv import merge_to_file, write_graph_tsv as write_tsv
 from rdfloom.sources.dumps import Dumps, load_dumps, locate_dump
 from rdfloom.sources.dumps import scan_dump_lines as scan_lines
 from rdfloom.sources.graph_tsv import PAGE_NODE_SCHEMA, read_graph_tsv as read_tsv
+from rdfloom.streaming import category_sizes as Z
 from rdfloom.streaming import links as S
 
 log = logging.getLogger(__name__)
@@ -575,3 +576,13 @@ def stream_page_rels(spark: SparkSession, folder: str) -> DataFrame:
     query = S.start_page_rels_stream(lines, pages, f"{run}/out", f"{run}/checkpoint")
     S.run_until_caught_up(query)
     return S.read_stream_output(spark, f"{run}/out", S.REL_SCHEMA)
+
+
+def stream_category_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """Count each category's pages while the article lines stream in; returns the sizes once all are read."""
+    run = scratch_dir(spark, "stream-sizes")
+    dumps = _dumps(spark, folder, vocab.WIKIPEDIA_LINKS, vocab.LABELS)
+    pages = Z.keep_pages(spark, f"{run}/dictionary", lambda: N.page_nodes(dumps[vocab.WIKIPEDIA_LINKS], dumps[vocab.LABELS]))
+    lines = S.read_line_stream(spark, locate_dump(spark, folder, vocab.ARTICLE_CATEGORIES))
+    S.run_until_caught_up(Z.start_category_sizes_stream(lines, pages, f"{run}/out", f"{run}/checkpoint"))
+    return Z.read_category_sizes(spark, f"{run}/out")
