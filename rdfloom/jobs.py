@@ -481,6 +481,12 @@ def page_core_numbers(spark: SparkSession, folder: str) -> DataFrame:
     return A.core_numbers(result.pages, result.links)
 
 
+def page_closeness(spark: SparkSession, folder: str) -> DataFrame:
+    """How few clicks it takes to reach every page from all others."""
+    result = _pages(spark, folder)
+    return A.closeness(result.pages, result.links)
+
+
 def page_communities(spark: SparkSession, folder: str) -> DataFrame:
     """Every page with the community it belongs to: pages that link among themselves far more than chance would have it."""
     result = _pages(spark, folder)
