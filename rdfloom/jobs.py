@@ -22,6 +22,7 @@ from rdfloom.operators import triples as T
 from rdfloom.operators import ids as I
 from rdfloom.plans import analysis as A
 from rdfloom.plans import communities as C
+from rdfloom.plans import division as D
 from rdfloom.plans import edges as E
 from rdfloom.plans import graph as P
 from rdfloom.plans import hierarchy as H
@@ -499,12 +500,33 @@ def related_pages(spark: SparkSession, folder: str) -> DataFrame:
     return A.related_pages(result.pages, result.links)
 
 
+def suggested_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten pages that each page doesn't link to yet but that its readers soon reach."""
+    result = _pages(spark, folder)
+    return A.suggested_links(result.pages, result.links)
+
+
+def _topics(dumps: Dumps, pages: I.NodeBlock) -> DataFrame:
+    steps = X.category_pairs(dumps[vocab.ARTICLE_CATEGORIES]).unionByName(X.category_pairs(dumps[vocab.SKOS_CATEGORIES]))
+    return A.page_topics(pages, steps, vocab.TOPICS_ROOT)
+
+
 def page_topics(spark: SparkSession, folder: str) -> DataFrame:
     """The main topics nearest to every page in the category hierarchy."""
     dumps = _dumps(spark, folder, vocab.WIKIPEDIA_LINKS, vocab.LABELS, vocab.ARTICLE_CATEGORIES, vocab.SKOS_CATEGORIES)
-    pages = N.page_nodes(dumps[vocab.WIKIPEDIA_LINKS], dumps[vocab.LABELS])
-    steps = X.category_pairs(dumps[vocab.ARTICLE_CATEGORIES]).unionByName(X.category_pairs(dumps[vocab.SKOS_CATEGORIES]))
-    return A.page_topics(pages, steps, vocab.TOPICS_ROOT)
+    return _topics(dumps, N.page_nodes(dumps[vocab.WIKIPEDIA_LINKS], dumps[vocab.LABELS]))
+
+
+def split_by_topic(spark: SparkSession, folder: str) -> DataFrame:
+    """One self-contained graph per main topic, each written to a folder of its own; returns all their relationships."""
+    dumps = _dumps(spark, folder)
+    graph = P.build_graph(dumps)
+    return D.split_by_topic(graph, _topics(dumps, graph.pages.pages), scratch_dir(spark, "topics"))
+
+
+def divide_graph(spark: SparkSession, folder: str) -> DataFrame:
+    """Every node with the one of eight loaders that takes it; the parts are written to a folder for each loader."""
+    return D.divide_graph(P.build_graph(_dumps(spark, folder)), scratch_dir(spark, "loaders"), loaders=8)
 
 
 def infer_page_classes(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,8 @@ spaces so every line keeps its field count.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +35,21 @@ def write_graph_tsv(df: DataFrame, path: str, header: str, columns: Sequence[str
     header_frame(df.sparkSession, header).unionByName(lines).write.mode("overwrite").text(path)
 
 
+def write_tables_apart(tables: Mapping[str, tuple[DataFrame, str, Sequence[str]]], places: DataFrame, path: str) -> None:
+    """Write the tables of many graphs at once, those of each graph to a folder of their own.
+
+    ``places`` has one column and a row per graph; each table, given as frame, header and written columns, has that column too. A
+    table goes to ``<path>/<column>=<value>/table=<name>``, header first; one without rows has just the header. Rows are
+    spread by range, so a large graph is written by many tasks and a small one to few files.
+    """
+    (place,) = places.columns
+    first = F.explode(F.array(*[F.struct(F.lit(name).alias("table"), F.lit(header).alias("value")) for name, (_, header, _) in tables.items()]))
+    headers = places.coalesce(1).select(place, first.alias("first")).select(place, "first.*")
+    lines = [frame.select(place, F.lit(name).alias("table"), tsv_line(*columns).alias("value")) for name, (frame, _, columns) in tables.items()]
+    spread = reduce(DataFrame.unionByName, lines).repartitionByRange(place, "table", "value")
+    headers.unionByName(spread).write.partitionBy(place, "table").text(path)
+
+
 def _part_files(files, folder) -> list:
     """The non-empty part files of a written folder, in order."""
     parts = [s for s in files.listStatus(folder) if s.getPath().getName().startswith("part-") and s.getLen()]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections import Counter
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -70,6 +71,25 @@ def test_related_pages_equal_brute_force(spark):
     assert sorted(map(tuple, got.collect())) == sorted(want)
 
 
+def test_suggested_links_equal_brute_force(spark):
+    rng = np.random.default_rng(8)
+    # Page 0 is linked to by all, page 1 links to many; many scores tie, some links repeat and some are to the page itself.
+    links = [(i, 0) for i in range(40)] + [(1, i) for i in range(25)] + [tuple(x) for x in rng.integers(0, 40, (90, 2)).tolist()] * 2
+    out = {p: {b for a, b in links if a == p and b != p} for p in range(42)}
+    want = []
+    for a in range(42):
+        scores = Counter()
+        for via in out[a]:
+            for b in out[via] - out[a] - {a}:
+                scores[b] += Fraction(1, len(out[a]) * len(out[via]))
+        ranked = sorted(scores.items(), key=lambda found: (-found[1], found[0]))[:10]
+        want += [(f"p{a:02d}", i + 1, f"p{b:02d}", pytest.approx(float(score))) for i, (b, score) in enumerate(ranked)]
+    pages = _pages(spark, [f"p{i:02d}" for i in range(42)])
+    got = analysis.suggested_links(pages, spark.createDataFrame(links, "start long, end long"))
+    assert [tuple(r) for r in got.orderBy("dbpedia", "position").collect()] == want
+    assert analysis.suggested_links(pages, spark.createDataFrame([], "start long, end long")).count() == 0
+
+
 def test_page_topics_keep_ties_and_end_loops(spark):
     steps = [("Root", "T1"), ("Root", "T2"), ("Root", "Root"), ("T1", "A"), ("A", "T1"), ("A", "p1"), ("A", "p1"), ("T2", "B")]
     steps += [("B", "p1"), ("T2", "p2"), ("A", "p2"), ("Lost", "p3")]
