@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -16,7 +17,7 @@ from rdfloom.plans import edges as E
 from rdfloom.plans.graph import CategoryImport, OntologyImport, PageImport, PropertyGraph, table_dir, write_table
 from rdfloom.plans.nodes import category_keys, class_keys, page_attributes
 from rdfloom.session import freeze
-from rdfloom.sinks.graph_tsv import write_graph_tsv
+from rdfloom.sinks.graph_tsv import put_in_place, write_graph_tsv
 from rdfloom.sources.dumps import Dumps, is_present
 from rdfloom.sources.graph_tsv import BLOCK_NODE_SCHEMA, PAGE_NODE_SCHEMA, REL_SCHEMA, read_graph_tsv
 
@@ -55,8 +56,14 @@ def update_graph(dumps: Dumps, graph_dir: str, out_dir: str) -> DataFrame:
     folder, with the added, removed and changed nodes beside it. Nodes that the saved graph has keep their ids.
     New pages, then categories, then classes get the ids after the highest one ever given, so the id of a node
     that vanished is not used again. Updating to the same dumps once more changes nothing.
+
+    All is written to a hidden folder first and put in place by renames, so an update can be repeated into the same ``out_dir``
+    and one that stops while it computes leaves an earlier graph there whole. Tables replaced stay in a hidden folder.
     """
-    spark = dumps[vocab.LABELS].sparkSession
+    spark, out_dir = dumps[vocab.LABELS].sparkSession, out_dir.rstrip("/")
+    if out_dir == graph_dir.rstrip("/"):
+        raise ValueError("the updated graph needs a folder of its own: the saved one is still read to list the changes")
+    staged = f"{out_dir}/.update-{uuid.uuid4().hex}"
     old = {table: read_table(spark, graph_dir, table) for table in vocab.GRAPH_TABLES}
     old_nodes = {table: frame for table, frame in old.items() if table.endswith("_nodes")}
     given = [frame.select("id") for frame in old_nodes.values()]
@@ -82,14 +89,15 @@ def update_graph(dumps: Dumps, graph_dir: str, out_dir: str) -> DataFrame:
     )
     new = graph.tables()
     for table, frame in new.items():
-        write_table(table, frame, out_dir)
+        write_table(table, frame, staged)
     changes = [
         _node_changes(frame, new[table], vocab.PAGE_NODE_COLUMNS if table == "page_nodes" else vocab.BLOCK_NODE_COLUMNS)
         for table, frame in old_nodes.items()
     ]
     header = "\t".join(NODE_CHANGE_COLUMNS)
-    write_graph_tsv(reduce(DataFrame.unionByName, changes), f"{out_dir}/{NODE_CHANGES}", header, NODE_CHANGE_COLUMNS)
-    spark.range(1).select(F.lit(str(classes.next_id - 1)).alias("value")).write.text(f"{out_dir}/{HIGHEST_ID}")
+    write_graph_tsv(reduce(DataFrame.unionByName, changes), f"{staged}/{NODE_CHANGES}", header, NODE_CHANGE_COLUMNS)
+    spark.range(1).select(F.lit(str(classes.next_id - 1)).alias("value")).write.text(f"{staged}/{HIGHEST_ID}")
+    put_in_place(spark, staged, out_dir, [*(folder for folder, _, _ in vocab.GRAPH_TABLES.values()), NODE_CHANGES, HIGHEST_ID])
 
     written = [(read_table(spark, out_dir, table), 1) for table in new if table.endswith("_rels")]
     written += [(frame, -1) for table, frame in old.items() if table.endswith("_rels")]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections import Counter
 
+import pytest
 from conftest import GOLDEN_DUMPS, iri, write_dumps
 
 from rdfloom.plans.graph import import_graph
@@ -49,6 +50,10 @@ def test_updates_keep_ids_and_list_all_changes(spark, scratch):
 
     assert update_graph(new_dumps, new, again).count() == 0
     assert spark.read.text(f"{again}/nodechanges").count() == 1
+    # The same update can be repeated into its folder, but not into that of the saved graph.
+    assert Counter(update_graph(new_dumps, old, new).collect()) == Counter(changes) and _nodes(spark, new) == after
+    with pytest.raises(ValueError):
+        update_graph(new_dumps, old, old + "/")
     # Ids of vanished nodes stay unused.
     update_graph(old_dumps, again, back)
     assert _nodes(spark, back)["Page", iri("r:Bach")] > max(after.values())
