@@ -80,10 +80,14 @@ class Dumps:
 
 
 def load_dumps(
-    spark: SparkSession, folder: str, names: Iterable[str] = vocab.DUMPS
+    spark: SparkSession, folder: str, names: Iterable[str] | Mapping[str, str] = vocab.DUMPS
 ) -> Dumps:
-    """Load the named dumps from ``folder``, each found by its table name."""
-    return Dumps({n: read_dump(spark, locate_dump(spark, folder, n)) for n in names})
+    """Load the named dumps from ``folder``, each found by its table name.
+
+    Where files are called otherwise, as in other languages, ``names`` maps each table name to that of its file.
+    """
+    files = names if isinstance(names, Mapping) else {n: n for n in names}
+    return Dumps({n: read_dump(spark, locate_dump(spark, folder, file)) for n, file in files.items()})
 
 
 def scan_dump_lines(dumps: Dumps, names: Iterable[str] | None = None) -> DataFrame:

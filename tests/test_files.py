@@ -36,6 +36,14 @@ def test_bz2_and_plain_dumps_read_the_same(spark, scratch):
     assert len(a) == sum(len(v) for v in GOLDEN_DUMPS.values())
 
 
+def test_dumps_may_have_other_names(spark, scratch):
+    named = {name: name.replace("_en", "_de") for name in vocab.DUMPS}
+    folder = write_dumps(os.path.join(scratch, "german"), {named[name]: lines for name, lines in GOLDEN_DUMPS.items()})
+    usual = write_dumps(os.path.join(scratch, "usual"), GOLDEN_DUMPS)
+    got, want = (build_graph(dumps).edges().collect() for dumps in (load_dumps(spark, folder, named), load_dumps(spark, usual)))
+    assert sorted(got) == sorted(want) and got
+
+
 def test_tsv_directory_has_one_header_first_and_rerun_replaces(spark, scratch):
     rows = [(f"http://x/{i}", i, "Page", None if i % 3 else f"u\t{i}", f"t\r\n{i}") for i in range(500)]
     df = spark.createDataFrame(rows, "dbpedia string, id bigint, label string, wikipedia string, title string")
