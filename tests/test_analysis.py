@@ -58,6 +58,13 @@ def test_core_numbers_equal_peeling(spark):
     assert {r.core for r in analysis.core_numbers(pages, spark.createDataFrame([], "start long, end long")).collect()} == {0}
 
 
+def test_only_pages_without_support_are_counted_again(spark):
+    near = [(a, b) for a in range(4) for b in range(4) if a != b] + [(0, 9), (9, 0)]
+    cores = spark.createDataFrame([(0, 4), (1, 3), (2, 3), (3, 3), (9, 1)], "id long, core long")
+    got = analysis.fallen_cores(spark.createDataFrame(near, "start long, end long"), cores.where("id = 0"), cores).collect()
+    assert [tuple(r) for r in got] == [(0, 4, 3, 3)]
+
+
 def test_related_pages_equal_brute_force(spark):
     rng = np.random.default_rng(5)
     # Page 0 is linked to by all, page 1 links to all; some links repeat and some are to the page itself.
