@@ -34,6 +34,15 @@ def test_page_rank_solves_the_equations(spark):
     assert got["rank"].sum() == pytest.approx(1)
 
 
+def test_page_rank_needs_few_steps_where_scores_grow_evenly(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(analysis, "freeze", lambda df, name, freeze=analysis.freeze: written.append(name) or freeze(df, name))
+    links = [(i, (i + 1) % 30) for i in range(30)]
+    got = analysis.page_rank(_pages(spark, [f"p{i:02d}" for i in range(30)]), spark.createDataFrame(links, "start long, end long"))
+    assert [r["rank"] for r in got.collect()] == [pytest.approx(1 / 30)] * 30
+    assert written.count("scores") <= 3
+
+
 def test_page_rank_without_pages_or_links(spark):
     links = spark.createDataFrame([], "start long, end long")
     assert analysis.page_rank(_pages(spark, []), links).count() == 0
