@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rdfloom import vocab
 from rdfloom.operators.ids import number_rows
 from rdfloom.plans.graph import PropertyGraph
-from rdfloom.session import freeze
+from rdfloom.session import arrange, freeze
 from rdfloom.sinks.graph_tsv import write_tables_apart
 
 log = logging.getLogger(__name__)
@@ -73,18 +74,25 @@ def split_by_topic(graph: PropertyGraph, topics: DataFrame, out_dir: str) -> Dat
     return rels
 
 
-def _standing(near: DataFrame, state: DataFrame) -> DataFrame:
+def _tallies(parts: int) -> list[str]:
+    """The columns that count a node's links to each part."""
+    return [f"to_{part}" for part in range(parts)]
+
+
+def _standing(tally: DataFrame, parts: int) -> DataFrame:
     """``id, part, inside, to, gain``: how many links of a node stay in its part, and where else it has most."""
-    known = near.join(state.select(F.col("id").alias("end"), F.col("part").alias("there")), "end")
-    counted = known.groupBy(F.col("start").alias("id"), "there").agg(F.sum("weight").alias("weight"))
-    own = F.col("there") == F.col("part")
-    best = F.max(F.when(~own, F.struct("weight", F.xxhash64("id", "there").alias("draw"), "there")))
-    found = counted.join(state, "id").groupBy("id", "part").agg(F.sum(F.when(own, F.col("weight")).otherwise(0)).alias("inside"), best.alias("best"))
+    counts = list(enumerate(_tallies(parts)))
+    inside = sum(F.when(F.col("part") == part, F.col(name)).otherwise(0) for part, name in counts)
+    others = [
+        F.when((F.col("part") != part) & (F.col(name) > 0), F.struct(F.col(name).alias("weight"), F.xxhash64("id", F.lit(part)).alias("draw"), F.lit(part).alias("there")))
+        for part, name in counts
+    ]
+    found = tally.select("id", "part", inside.alias("inside"), F.array_max(F.array(*others)).alias("best"))
     return found.select("id", "part", "inside", F.col("best.there").alias("to"), (F.col("best.weight") - F.col("inside")).alias("gain"))
 
 
 def _exchange(standing: DataFrame, turn: int) -> DataFrame:
-    """``id, now``: nodes that change places with one of the part they go to, as long as both together gain by it.
+    """``id, part, now``: nodes that change places with one of the part they go to, as long as both together gain by it.
 
     Half of all nodes may move in a turn, so that neighbours don't keep passing each other.
     """
@@ -93,7 +101,7 @@ def _exchange(standing: DataFrame, turn: int) -> DataFrame:
     firsts = freeze(ranked.groupBy("part", "to").agg(F.min("place").alias("first")), "ways")
     ranked = ranked.join(F.broadcast(firsts), ["part", "to"]).withColumn("place", F.col("place") - F.col("first"))  # a row per pair of parts
     partners = ranked.select(F.col("part").alias("to"), F.col("to").alias("part"), "place", F.col("gain").alias("other_gain"))
-    return ranked.join(partners, ["part", "to", "place"]).where("gain + other_gain > 0").select("id", F.col("to").alias("now"))
+    return ranked.join(partners, ["part", "to", "place"]).where("gain + other_gain > 0").select("id", "part", F.col("to").alias("now"))
 
 
 def divide_nodes(ids: DataFrame, links: DataFrame, parts: int, *, least_gain: float = 0.003) -> DataFrame:
@@ -102,24 +110,37 @@ def divide_nodes(ids: DataFrame, links: DataFrame, parts: int, *, least_gain: fl
     ``ids`` has the column ``id``, gapless from 0; ``links`` has ``start, end``, where repeats count each time. Nodes are dealt out in turn
     first and then only change places in pairs, so part sizes differ by one at most. It ends once a turn brings less than
     ``least_gain`` of all links inside a part.
+
+    Every node keeps count of its links to each part. Only nodes that move tell their neighbours, so a turn sends as much as
+    these have links, and the links themselves stay where they are.
     """
-    both = links.select("start", "end").unionByName(links.select(F.col("end").alias("start"), F.col("start").alias("end")))
-    near = freeze(both.where("start != end").groupBy("start", "end").agg(F.count(F.lit(1)).alias("weight")), "connections")
-    total = near.agg(F.sum("weight")).first()[0] or 0
-    best = state = freeze(ids.select("id", (F.col("id") % parts).cast("int").alias("part")), "parts")
+    names = _tallies(parts)
+    both = links.select("start", "end").unionByName(links.select(F.col("end").alias("start"), F.col("start").alias("end"))).where("start != end")
+    near = arrange(both, "start").groupBy("start", "end").agg(F.count(F.lit(1)).alias("weight")).persist(StorageLevel.DISK_ONLY)
+    dealt = F.pmod("end", F.lit(parts))
+    first = near.groupBy(F.col("start").alias("id")).agg(*[F.sum(F.when(dealt == part, F.col("weight")).otherwise(0)).alias(name) for part, name in enumerate(names)])
+    tally = ids.select("id", (F.col("id") % parts).cast("int").alias("part")).join(first, "id", "left").fillna(0, names)
+    best = tally = freeze(tally, "parts")
+    total = tally.agg(F.sum(sum(F.col(name) for name in names))).first()[0] or 0
     before, turn = None, 0
     while total:
-        standing = freeze(_standing(near, state), "standing")
+        standing = _standing(tally, parts)
         inside = standing.agg(F.sum("inside")).first()[0] / total
         log.info("After %d turns %.1f%% of all links are inside a part", turn, 100 * inside)
         if before is None or inside > before:
-            best = state
+            best = tally
         if before is not None and inside < before + least_gain:
             break
         before, turn = inside, turn + 1
-        moved = state.join(_exchange(standing, turn), "id", "left").select("id", F.coalesce("now", "part").alias("part"))
-        state = freeze(moved, "parts")
-    return best
+        moved = freeze(_exchange(standing, turn), "moved")
+        told = near.join(moved.withColumnRenamed("id", "start").hint("shuffle_hash"), "start")
+        change = [F.sum(F.when(F.col("now") == part, F.col("weight")).when(F.col("part") == part, -F.col("weight")).otherwise(0)).alias(f"more_{name}") for part, name in enumerate(names)]
+        changes = told.groupBy(F.col("end").alias("id")).agg(*change)
+        counted = [(F.col(name) + F.coalesce(f"more_{name}", F.lit(0))).alias(name) for name in names]
+        tally = tally.join(moved.select("id", "now"), "id", "left").join(changes, "id", "left").select("id", F.coalesce("now", "part").alias("part"), *counted)
+        tally = freeze(tally, "parts")
+    near.unpersist()
+    return best.select("id", "part")
 
 
 def divide_graph(graph: PropertyGraph, out_dir: str, *, loaders: int) -> DataFrame:

@@ -61,6 +61,12 @@ def test_planted_groups_are_kept_together(spark):
     assert cut < 0.6 * sum(a % 4 != b % 4 for a, b in links)
 
 
+def test_standing_comes_from_counts_without_looking_at_links(spark):
+    counts = spark.createDataFrame([(1, 0, 2, 5, 1), (2, 1, 0, 4, 0), (3, 2, 0, 0, 0)], "id long, part int, to_0 long, to_1 long, to_2 long")
+    got = {tuple(r) for r in division._standing(counts, 3).collect()}
+    assert got == {(1, 0, 2, 1, 3), (2, 1, 4, None, None), (3, 2, 0, None, None)}
+
+
 def test_nodes_without_links_are_dealt_out(spark):
     none = spark.createDataFrame([], "start long, end long")
     assert Counter(r.part for r in division.divide_nodes(spark.range(9), none, 8).collect()) == {0: 2, **dict.fromkeys(range(1, 8), 1)}
