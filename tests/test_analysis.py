@@ -152,3 +152,13 @@ def test_thesaurus_with_concepts_that_only_relations_name(spark, scratch):
     folder = write_dumps(os.path.join(scratch, "dumps"), {"skos_categories_en": lines})
     got = Counter(tuple(r)[:3] + tuple(r)[5:] for r in jobs.import_thesaurus(spark, folder).collect())
     assert got == {(0, 1, "HAS_CATEGORY", None, "Bee!"): 2, (1, 2, "HAS_RELATED", "Bee!", None): 1}
+
+
+def test_classes_are_voted_for_by_numbers(spark, monkeypatch):
+    kept = {}
+    monkeypatch.setattr(analysis, "freeze", lambda df, name, freeze=analysis.freeze: kept.setdefault(name, freeze(df, name)))
+    members = spark.createDataFrame([("c:x_writers", p) for p in "abg"] + [("c:towns", p) for p in "cdeh"], "category string, member string")
+    types = spark.createDataFrame([("o:Writer", "b"), ("o:Town", "c"), ("o:Town", "d"), ("o:Town", "e")], "class string, instance string")
+    got, right = analysis.infer_page_classes(_pages(spark, "abcdefgh"), members, types, namespace="o:")
+    assert {tuple(r) for r in got.collect()} == {("a", False, "o:Writer"), ("f", False, "o:Town"), ("g", False, "o:Writer"), ("h", False, "o:Town")}
+    assert right is None and dict(kept["signs"].dtypes) == {"id": "bigint", "sign": "string"}
