@@ -42,6 +42,8 @@ def test_sizes_survive_restarts_and_late_repeats(spark, scratch):
     assert {r.category: r.pages for r in rows} == want and len(rows) == len(want)
     assert want[f"{R}Category:Empty"] == 0
     assert len(built) == 1 and (pages.first_id, pages.count) == (0, 30)
+    # Few groups to a category: each costs far more than a row.
+    assert spark.read.parquet(f"{scratch}/out").select("part").distinct().count() <= 4
 
 
 def test_sizes_equal_batch_counts(spark, data_dir):
