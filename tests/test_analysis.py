@@ -8,6 +8,7 @@ from fractions import Fraction
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import iri, write_dumps
 from rdfloom import jobs
@@ -106,6 +107,18 @@ def test_suggested_links_equal_brute_force(spark):
     assert analysis.suggested_links(pages, spark.createDataFrame([], "start long, end long")).count() == 0
 
 
+def test_walks_through_a_busy_page_are_spread(spark, monkeypatch):
+    monkeypatch.setattr(analysis, "_WALKS", 1000)
+    pairs = [(i, 0) for i in range(100, 500)] + [(0, i) for i in range(1, 21)]
+    links = spark.createDataFrame(pairs, "start long, end long")
+    walks, tasks = analysis._walks(links, links.groupBy("start").agg(F.count("*").alias("leaving")))
+    assert tasks >= 8
+    got = walks.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((r.start, r.to) for r in got) == [(a, b) for a in range(100, 500) for b in range(1, 21)]
+    assert {r.chance for r in got} == {1 / 20}
+    assert max(Counter(r.task for r in got).values()) < 8000 / 2
+
+
 def test_page_topics_keep_ties_and_end_loops(spark):
     steps = [("Root", "T1"), ("Root", "T2"), ("Root", "Root"), ("T1", "A"), ("A", "T1"), ("A", "p1"), ("A", "p1"), ("T2", "B")]
     steps += [("B", "p1"), ("T2", "p2"), ("A", "p2"), ("Lost", "p3")]
