@@ -119,6 +119,17 @@ def test_walks_through_a_busy_page_are_spread(spark, monkeypatch):
     assert max(Counter(r.task for r in got).values()) < 8000 / 2
 
 
+def test_only_the_hierarchy_is_walked_for_topics(spark, monkeypatch):
+    kept, freeze = {}, analysis.freeze
+    monkeypatch.setattr(analysis, "freeze", lambda df, name: kept.setdefault(name, freeze(df, name)) if name == "hierarchy" else freeze(df, name))
+    steps = [("Root", "A"), ("Root", "B"), ("Root", "p0"), ("A", "C"), ("B", "C"), ("C", "A"), ("C", "p1"), ("B", "p2"), ("C", "p2"), ("A", "p0")]
+    got = analysis.page_topics(_pages(spark, ["p0", "p1", "p2", "p3"]), spark.createDataFrame(steps, "category string, member string"), "Root")
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(
+        [("p0", "p0", 0), ("p1", "A", 2), ("p1", "B", 2), ("p2", "B", 1), ("p3", None, None)], key=str
+    )
+    assert {r.member for r in kept["hierarchy"].collect()} == {"A", "B", "C"}
+
+
 def test_page_topics_keep_ties_and_end_loops(spark):
     steps = [("Root", "T1"), ("Root", "T2"), ("Root", "Root"), ("T1", "A"), ("A", "T1"), ("A", "p1"), ("A", "p1"), ("T2", "B")]
     steps += [("B", "p1"), ("T2", "p2"), ("A", "p2"), ("Lost", "p3")]
