@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 
@@ -53,3 +54,12 @@ def test_link_dump_is_parsed_once(spark, data_dir, threshold):
     assert plan.count("regexp_replace") == 1
     assert ("SortMergeJoin" in plan) == (threshold == "-1")
     assert edges.count() > 0
+
+
+def test_facts_are_not_sorted_for_a_large_dictionary(spark):
+    block = assign_ids(spark.createDataFrame([("a",), ("b",)], "dbpedia string"), "dbpedia")
+    facts = spark.createDataFrame([("a",), ("z",), ("b",), ("a",)], "k string")
+    found = resolve(facts, "k", replace(block, count=10_000_000), "id")
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "Sort " not in plan
+    assert Counter(tuple(r) for r in found.collect()) == Counter([("a", 0), ("a", 0), ("b", 1)])
