@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import ctypes
 import shutil
 import tempfile
+from collections.abc import Iterator
 from functools import cache
 from pathlib import Path
 
+import pyarrow as pa
 import rdfloom
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,7 +31,24 @@ def send_library(spark: SparkSession) -> None:
     _send(spark.sparkContext)
 
 
+def free_unused() -> None:
+    """Give memory that is free in this process back to the system, where its allocators can."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.pythonapi, "malloc_trim", None)  # only the GNU C library has it
+    if trim:
+        trim(0)
+
+
 def map_batches(df: DataFrame, function, schema: str) -> DataFrame:
-    """``df.mapInArrow``, with this library made known to the executors first."""
+    """``df.mapInArrow``, with this library made known to the executors first.
+
+    Spark keeps Python processes for later tasks. What a task needed is freed at its end, so that waiting
+    processes don't take memory from the executor.
+    """
+
+    def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        free_unused()
+
     send_library(df.sparkSession)
-    return df.mapInArrow(function, schema)
+    return df.mapInArrow(mapped, schema)
