@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections import Counter
+from dataclasses import replace
 from fractions import Fraction
 
 import numpy as np
@@ -186,3 +187,16 @@ def test_classes_are_voted_for_by_numbers(spark, monkeypatch):
     got, right = analysis.infer_page_classes(_pages(spark, "abcdefgh"), members, types, namespace="o:")
     assert {tuple(r) for r in got.collect()} == {("a", False, "o:Writer"), ("f", False, "o:Town"), ("g", False, "o:Writer"), ("h", False, "o:Town")}
     assert right is None and dict(kept["signs"].dtypes) == {"id": "bigint", "sign": "string"}
+
+
+def test_search_documents_are_put_together_by_more_tasks_for_more_pages(spark):
+    pages = _pages(spark, "abcdefghijklmnopqrst")
+    pages = replace(pages, frame=pages.frame.withColumns({"wikipedia": F.lit(None).cast("string"), "title": F.col("dbpedia")}))
+    labels = spark.createDataFrame([("a", "A"), ("a", "A"), ("a", "AA"), ("x", "X")], "dbpedia string, title string")
+    links = spark.createDataFrame([(0, 1), (0, 1), (2, 1), (1, 1)], "start long, end long")
+    none = spark.createDataFrame([], "category string, member string")
+    types = none.toDF("class", "instance")
+    documents = analysis.search_documents(pages, labels, links, none, types, task_pages=2)
+    got = {r["dbpedia"]: r for r in documents.withColumn("task", F.spark_partition_id()).collect()}
+    assert len(got) == 20 and got["a"]["titles"] == ["A", "AA"] and got["b"]["linking_pages"] == 2
+    assert documents.rdd.getNumPartitions() == 11 and len({r["task"] for r in got.values()}) > 5
